@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # year-month-day hour:minute:second, each field one or more ASCII digits;
 # anything after the seconds is ignored.
-DATETIME_PATTERN = r"^([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+DATETIME_PATTERN = r"^[0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+"
 
 _MS_PER_DAY = 86_400_000
 
@@ -22,16 +22,18 @@ def lenient_epoch_millis(text: Column) -> Column:
     Out-of-range fields carry into the next larger one (month 13 is January
     of the following year, February 30 is March 2, hour 25 the next day).
     Null for text that does not match the pattern; the caller decides what a
-    null input means.
+    null input means. One regular-expression match per value: the matched
+    prefix is split into its six fields.
     """
-    field = [F.regexp_extract(text, DATETIME_PATTERN, i).try_cast("bigint") for i in range(1, 7)]
-    year, month, day, hour, minute, second = field
-    months = year * 12 + (month - 1)
-    first_of_month = F.make_date((months / 12).cast("int"), (months % 12 + 1).cast("int"), F.lit(1))
-    days = F.unix_date(first_of_month).cast("bigint") + (day - 1)
-    millis = days * _MS_PER_DAY + hour * 3_600_000 + minute * 60_000 + second * 1000
-    in_range = (text.rlike(DATETIME_PATTERN) & (months >= 12) & (months < 10_000 * 12))
-    return F.when(in_range, millis)
+    matched = F.regexp_extract(text, DATETIME_PATTERN, 0)
+    field = F.split(matched, "[-: ]").try_cast("array<bigint>")
+    year, month, day, hour, minute, second = [F.get(field, i) for i in range(6)]
+    # add_months and date_add carry month and day overflow into the next year or month.
+    date = F.date_add(F.add_months(F.make_date(year.cast("int"), F.lit(1), F.lit(1)),
+                                   (month - 1).cast("int")), (day - 1).cast("int"))
+    millis = (F.unix_date(date).cast("bigint") * _MS_PER_DAY
+              + hour * 3_600_000 + minute * 60_000 + second * 1000)
+    return F.when(year.between(1, 9999), millis)
 
 
 def decimal_number(text: Column) -> Column:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 SRID_WGS84 = 4326
 
 # Member types a geometry (not a GeometryCollection) may have, with the
@@ -168,8 +170,9 @@ class ZoneIndex:
             F.struct("rank", "borough", "part", "x1", "y1", "x2", "y2").alias("e"),
             F.explode(F.sequence(self._strip(F.least("y1", "y2")),
                                  self._strip(F.greatest("y1", "y2")))).alias("strip"))
-        self.strips = entries.groupBy("strip").agg(F.collect_list("e").alias("edges"))
-        n_entries = entries.count()
+        # Built once from the zone map and kept, so every lookup reads the stored table.
+        self.strips = cut_lineage(entries.groupBy("strip").agg(F.collect_list("e").alias("edges")))
+        n_entries = self.strips.agg(F.sum(F.size("edges"))).first()[0] or 0
         self.broadcast = n_entries <= broadcast_limit
 
     def _strip(self, y: Column) -> Column:
@@ -204,8 +207,10 @@ def _first_holder(edges: Column, x: Column, y: Column) -> Column:
         downward = (e["y2"] <= y) & (e["y1"] > y) & (cross(e) < 0)
         return upward | downward
 
-    on_ranks = F.transform(F.filter(edges, on_edge), lambda e: e["rank"])
-    keys = F.transform(F.filter(edges, crosses_ray),
+    # One pass over the strip's edges keeps the few that matter to this point.
+    hits = F.filter(edges, lambda e: crosses_ray(e) | on_edge(e))
+    on_ranks = F.transform(F.filter(hits, on_edge), lambda e: e["rank"])
+    keys = F.transform(F.filter(hits, crosses_ray),
                        lambda e: F.struct(e["rank"].alias("rank"), e["part"].alias("part"),
                                           e["borough"].alias("borough")))
     holding = F.filter(F.array_distinct(keys),

@@ -52,19 +52,32 @@ def with_parsed(raw: DataFrame) -> DataFrame:
         value = decimal_number(F.col(src))
         typed.append(F.coalesce(value, F.lit(0.0)).alias(dst))
         causes.append(F.when(F.col(src).isNotNull() & value.isNull(), F.lit(src)))
-    errors = F.filter(F.array(*causes), lambda c: c.isNotNull())
+    # concat_ws skips nulls; splitting the joined names keeps the whole
+    # expression in generated code (no per-row lambda).
+    joined = F.concat_ws(",", *causes)
+    errors = F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))
     return raw.select("*", F.col("hack_license").alias("license"), *typed, errors.alias("errors"))
 
 
+def compact_parsed(parsed: DataFrame) -> DataFrame:
+    """The parse result in the shape worth storing: typed columns, ``errors``
+    and, for bad rows only, the raw row as a struct ``raw`` (null otherwise)."""
+    raw = [c for c in RAW_COLUMNS if c in parsed.columns]
+    bad_raw = F.when(F.size("errors") > 0, F.struct(*raw))
+    return parsed.select(*TRIP_COLUMNS, "errors", bad_raw.alias("raw"))
+
+
 def good_trips(parsed: DataFrame) -> DataFrame:
-    """The rows of ``with_parsed`` that parsed, as typed trips."""
+    """The rows of ``with_parsed`` (or ``compact_parsed``) that parsed, as typed trips."""
     return parsed.filter(F.size("errors") == 0).select(*TRIP_COLUMNS)
 
 
 def quarantined_trips(parsed: DataFrame) -> DataFrame:
-    """The rows of ``with_parsed`` that did not parse: raw columns and ``errors``."""
-    raw = [c for c in RAW_COLUMNS if c in parsed.columns]
-    return parsed.filter(F.size("errors") > 0).select(*raw, "errors")
+    """The rows that did not parse: raw columns and ``errors``."""
+    bad = parsed.filter(F.size("errors") > 0)
+    if "raw" in parsed.columns:
+        return bad.select("raw.*", "errors")
+    return bad.select(*[c for c in RAW_COLUMNS if c in parsed.columns], "errors")
 
 
 def strict_trips(parsed: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import geometry as geo
 from tessera.operators import trips as tr
-from tessera.session import checkpoint_root
+from tessera.session import checkpoint_root, cut_lineage, spread_small_input
 from tessera.sources import geojson
 from tessera.tables import read_table
 
@@ -61,7 +61,13 @@ class TripJob:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return tr.with_parsed(self.raw)
+        """Every row parsed once and stored: typed columns, causes, raw bad rows.
+
+        Good trips, the quarantine and the outcome counts all read this
+        table, so the raw strings are scanned and parsed a single time and a
+        lost executor does not send the job back to the raw input.
+        """
+        return cut_lineage(tr.compact_parsed(tr.with_parsed(spread_small_input(self.raw))))
 
     @cached_property
     def trips(self) -> DataFrame:

@@ -53,11 +53,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and return the cut plan.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Used once per round by the iterative graph jobs so that plans do not grow
-    with the number of rounds and a lost executor only costs one round.
+    The returned plan starts at the written files: later stages do not grow
+    with the lineage, re-reading never recomputes the input, and a lost
+    executor only costs re-reading its share of the stored table. (A reliable
+    RDD checkpoint would compute an unpersisted plan twice; one write does not.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer tasks than there are cores.
+
+    Large inputs already arrive in many splits and are returned unchanged (no
+    shuffle); a small file read as one split would otherwise leave every
+    later per-row step to a single task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
