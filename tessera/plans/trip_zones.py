@@ -162,7 +162,8 @@ def trip_quarantine(spark, tables_dir) -> DataFrame:
 
 def trip_parse_strict(spark, tables_dir) -> DataFrame:
     """Typed trips; the job fails on the first row that does not parse."""
-    return tr.strict_trips(_job(spark, tables_dir).parsed)
+    raw = _job(spark, tables_dir).raw
+    return tr.strict_trips(tr.with_parsed(spread_small_input(raw)))
 
 
 def parse_outcome_counts(spark, tables_dir) -> DataFrame:
