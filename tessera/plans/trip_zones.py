@@ -48,11 +48,15 @@ class TripJob:
     """Lazily built stages of the trip job over one trip table and one zone map."""
 
     def __init__(self, raw: DataFrame, zone_features: DataFrame | None = None,
-                 largest_first: bool = False, rows_per_bucket: int = 2_000_000):
+                 largest_first: bool = False, rows_per_bucket: int = 2_000_000,
+                 store_sequences: bool = False):
         self.raw = tr.check_trip_columns(raw)
         self.zone_features = zone_features
         self.largest_first = largest_first
         self.rows_per_bucket = rows_per_bucket
+        # Reports read the labelled sequences more than once; storing them
+        # once keeps the ordered pass and the zone lookup from running twice.
+        self.store_sequences = store_sequences
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "TripJob":
@@ -111,7 +115,8 @@ class TripJob:
 
     @cached_property
     def labelled_sequences(self) -> DataFrame:
-        return self.label(self.sequences)
+        labelled = self.label(self.sequences)
+        return cut_lineage(labelled, "sequences") if self.store_sequences else labelled
 
     @cached_property
     def idle(self) -> DataFrame:
@@ -287,7 +292,7 @@ def trip_zone_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame
     ``out_dir`` (default: under the session's checkpoint folder), replacing
     earlier runs, and returns per-borough next-trip statistics.
     """
-    job = _job(spark, tables_dir)
+    job = _job(spark, tables_dir, store_sequences=True)
     out = out_dir or _side_outputs_root(spark, "trip_zone_report")
     job.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     job.outcomes.write.mode("overwrite").parquet(f"{out}/parse_outcome_counts")
