@@ -166,7 +166,7 @@ def text_classifier_training(spark, tables_dir, path: str | None = None) -> Data
     return models.score_texts(saved, unlabelled)
 
 
-# Reference SQL (DuckDB dialect) for the dense vector table over a view
+# SQL (DuckDB dialect) stating independently the dense vector table over a view
 # ``feature_vectors``: stored values for dense vectors, zeros elsewhere for sparse ones.
 VECTOR_TABLE_SQL = """
 SELECT sample_id, label,

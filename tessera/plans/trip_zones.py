@@ -340,7 +340,7 @@ def trip_ingest(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the parsing and sequence
+# SQL (DuckDB dialect) stating independently what the parsing and sequence
 # queries return, over a view ``taxi_trips`` of the raw rows.
 # ---------------------------------------------------------------------------
 

@@ -1,4 +1,4 @@
-"""Queries compared with their reference SQL run by DuckDB over the same Parquet tables."""
+"""Queries compared with equivalent SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -41,7 +41,7 @@ def norm(v):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_root, folder, name, query, sql):
+def test_matches_duckdb_sql(spark, data_root, folder, name, query, sql):
     tables_dir = os.path.join(data_root, folder)
     df = query(spark, tables_dir)
     cols, expected = duck(tables_dir, sql)
