@@ -404,3 +404,7 @@ SELECT * FROM (
   WINDOW w AS (PARTITION BY license
                ORDER BY pickup_ms, dropoff_ms, pickup_x, pickup_y, dropoff_x, dropoff_y))
 WHERE has_next IS NOT NULL"""
+
+POINT_GEOMETRIES_SQL = f"""
+SELECT license, pickup_ms, 'Point' AS type, 4326 AS srid, dropoff_x AS x, dropoff_y AS y
+FROM ({CLEAN_TRIPS_SQL})"""

@@ -18,6 +18,7 @@ CASES = [
     ("trip_hours_histogram", trip_zones.trip_hours_histogram, trip_zones.TRIP_HOURS_HISTOGRAM_SQL),
     ("hours_sql_function", trip_zones.hours_sql_function, trip_zones.HOURS_0_TO_3_SQL),
     ("trip_sequences", trip_zones.trip_sequences, trip_zones.TRIP_SEQUENCES_SQL),
+    ("point_geometries", trip_zones.point_geometries, trip_zones.POINT_GEOMETRIES_SQL),
     ("vector_table", learning.vector_table, learning.VECTOR_TABLE_SQL),
 ]
 
