@@ -68,7 +68,8 @@ def fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def _planes(lanes: np.ndarray) -> np.ndarray:
     """Bit planes of (n, 64) fingerprints: row b holds bit b of each block's 64 lanes."""
     bits = np.unpackbits(lanes.view(np.uint8).reshape(len(lanes), 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64)[:, :, 0]
+    packed = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(packed).view(np.uint64)[:, :, 0]
 
 
 def _beyond(counters: list[np.ndarray], over: np.ndarray, radius: int) -> np.ndarray:

@@ -45,6 +45,9 @@ def test_bit_sliced_links_connect_like_all_pairs():
 def test_buckets_are_kept_apart():
     left, right = simhash.bucket_links(np.array([0, 1, 1, 2, 2, 2]), np.array([0, 0, 1, 0, 255, 3], np.uint64))
     assert list(zip(left, right)) == [(2, 1), (5, 3)]
+    pairs = np.repeat(np.arange(5000), 2)
+    left, right = simhash.bucket_links(pairs, np.tile(np.array([7, 6], np.uint64), 5000))
+    assert (left == right + 1).all() and len(left) == 5000
 
 
 def test_links_between_fingerprints_near_and_far(spark):
