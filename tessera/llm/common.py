@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import scratch_path
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
@@ -27,3 +29,10 @@ def free_name(df: DataFrame, name: str) -> str:
 def default_tokenizer() -> str:
     """Path of the byte-level BPE file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
+def stored_compactly(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Zstandard-compressed Parquet in the shared folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, line_dedup, packing, quality, simhash, tokens
-from tessera.llm.common import default_tokenizer
-from tessera.session import cut_lineage
+from tessera.llm import (decontaminate, id_coding, line_dedup, lm_score, packing, quality, simhash, token_files, tokens,
+                         toxicity, warc)
+from tessera.llm.common import default_tokenizer, stored_compactly
+from tessera.session import cut_lineage, scratch_path
 from tessera.tables import read_table
 
 
@@ -58,3 +59,48 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
     return line_dedup.drop_shared_lines(docs).select(
         "doc_id", lines["n_lines"].alias("n_lines"), lines["n_dropped"].alias("n_dropped"),
         F.sha2(lines["text"].cast("binary"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: one row per record."""
+    folder = scratch_path(spark, "archive")
+    warc.write_bundles(read_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_bundles(spark, folder, payloads=False)
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much more each document resembles those labelled as good than all documents, per token."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    good = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("target"))
+    difference = lm_score.fit_difference(docs.join(good, "doc_id", "left"))
+    return lm_score.score(docs, difference).select("doc_id", "score.n_tokens", F.col("score.difference").alias("score"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, counted from flat token files without an index."""
+    end_of_text, folder = 50256, scratch_path(spark, "flat-tokens")
+    docs = read_table(spark, tables_dir, "documents")
+    ids = tokens.encoded(F.col("text"), default_tokenizer(), end_of_text, plain_specials=True)
+    order = token_files.write_flat_files(docs.select("doc_id", ids.alias("ids")), folder)
+    counted = token_files.count_tokens(token_files.list_flat_files(spark, folder), end_of_text)
+    named = counted.withColumn("file", F.element_at(F.split("path", "/"), -1))
+    return named.join(order, ["file", "ordinal"]).select("doc_id", "file", "ordinal", "start", "n_tokens")
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents' token ids written to frequency-coded files and read back: place, number and checksum."""
+    folder = scratch_path(spark, "token-ids")
+    ids = tokens.encoded(F.col("text"), default_tokenizer(), end_id=0)
+    encoded = stored_compactly(read_table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids")), "ids")
+    id_coding.write_id_files(encoded, folder)
+    return id_coding.read_id_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = toxicity.learn(toxicity.training_rows(docs, read_table(spark, tables_dir, "labels")))
+    return toxicity.score(docs, model).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
