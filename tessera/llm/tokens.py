@@ -13,7 +13,6 @@ from pyspark.sql.types import BinaryType
 
 #: A space between other white space: there it doesn't begin a piece of its own.
 _INSIDE_RUN = r"[\s\v\x{85}\pZ] [\s\v\x{85}\pZ]"
-_ENDINGS = ".,;:!?|*%$&#"
 
 
 class TextEncoder:
@@ -24,56 +23,59 @@ class TextEncoder:
     spaces, which repeat a lot and are remembered from batch to batch.
     """
 
-    MAX_PIECES = 1_000_000
+    MAX_PIECES = 600_000
+    SLICE = 1000
 
     def __init__(self, tokenizer_file: str, plain_specials: bool = False):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = plain_specials
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
+        self.begins[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _lookup(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece with a space in front."""
+    def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of each piece with a space in front, many to a call of the tokenizer."""
+        plain = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
+        parts = [plain[low:low + 256] for low in range(0, len(plain), 256)]
+        for part, ids in zip(parts, self._encode_each([" " + " ".join(part) for part in parts])):
+            starts = np.flatnonzero(self.begins[ids])
+            if len(starts) == len(part):
+                buffer, cuts = ids.tobytes(), (4 * starts).tolist() + [4 * len(ids)]
+                self.known.update(zip(part, [buffer[a:b] for a, b in zip(cuts, cuts[1:])]))
+        rest = [p for p in pieces if p not in self.known]
+        self.known.update(zip(rest, [ids.tobytes() for ids in self._encode_each([" " + p for p in rest])]))
+
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts in a row, and how many each text has."""
+        whole = pc.match_substring_regex(texts, _INSIDE_RUN)
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        firsts = pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist()
+        bounds = split.offsets.to_numpy().astype(np.int64)
+        coded = split.flatten().dictionary_encode()
+        pieces = coded.dictionary.to_pylist()
         if len(self.known) > self.MAX_PIECES:
             self.known.clear()
-        known, endings, missing = self.known, {}, set()
-        for piece in pieces:
-            if piece not in known:
-                word = piece.rstrip(_ENDINGS)
-                if word and word != piece and word[-1].isalpha():  # letters and marks are never one token
-                    endings[piece] = len(word)
-                    missing.add(word)
-                else:
-                    missing.add(piece)
-        fresh = [piece for piece in missing if piece not in known]
-        known.update(zip(fresh, self._encode_each([" " + piece for piece in fresh])))
-        tails = list({piece[cut:] for piece, cut in endings.items()})
-        tail_ids = dict(zip(tails, self._encode_each(tails)))
-        known.update({piece: known[piece[:cut]] + tail_ids[piece[cut:]] for piece, cut in endings.items()})
-        return [known[piece] for piece in pieces]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in a row, and where each text's ids begin and the last one's end."""
-        if not len(texts):
-            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
-        whole = pc.match_substring_regex(texts, _INSIDE_RUN)
-        pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        firsts = pc.if_else(whole, texts, pc.list_element(pieces, 0)).to_pylist()
-        bounds = pieces.offsets.to_numpy().astype(np.int64) - pieces.offsets[0].as_py()
-        coded = pieces.flatten().dictionary_encode()
+        self._learn([p for p in pieces if p not in self.known])
         entry = coded.indices.to_numpy().astype(np.int64)
-        entry[bounds[:-1]] = len(coded.dictionary) + np.arange(len(texts))  # no space before the first piece
-        entries = self._lookup(coded.dictionary.to_pylist()) + self._encode_each(firsts)
+        entry[bounds[:-1]] = len(pieces) + np.arange(len(texts))  # no space before the first piece
+        entries = [self.known[p] for p in pieces] + [ids.tobytes() for ids in self._encode_each(firsts)]
         table = np.frombuffer(b"".join(entries), "<u4")
         sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
         starts, lengths = (np.cumsum(sizes) - sizes)[entry], sizes[entry]
         ends = np.cumsum(lengths)
         ids = table[np.arange(ends[-1]) + np.repeat(starts - ends + lengths, lengths)]
-        return ids, np.r_[0, ends][bounds]
+        return ids, np.diff(np.r_[0, ends][bounds])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of ``texts`` in a row, and where each text's ids begin and the last one's end."""
+        slices = [self._encode_slice(texts.slice(low, self.SLICE)) for low in range(0, len(texts), self.SLICE)]
+        ids, sizes = zip(*slices) if slices else ([np.zeros(0, np.uint32)], [np.zeros(0, np.int64)])
+        return np.concatenate(ids), np.r_[0, np.cumsum(np.concatenate(sizes))]
 
 
 @lru_cache(maxsize=2)
