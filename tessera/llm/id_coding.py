@@ -31,15 +31,19 @@ LENGTHS = ((np.arange(256)[:, None] >> np.arange(0, 8, 2)) & 3).astype(np.int64)
 
 # ---------------------------------------------------------------- code
 
-def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """(control bytes, data bytes) of unsigned 32-bit ranks."""
+def encode_ranks(ranks: np.ndarray, counts: np.ndarray) -> list[tuple[bytes, bytes]]:
+    """(control bytes, data bytes) of documents of ``counts`` unsigned 32-bit ranks each."""
     ranks = ranks.astype("<u4")
     extra = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    quads = np.zeros((-(-len(ranks) // 4), 4), np.uint8)
-    quads.reshape(-1)[:len(ranks)] = extra
-    control = (quads << np.arange(0, 8, 2, dtype=np.uint8)).sum(1, dtype=np.uint8)
-    used = np.arange(4) <= extra[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    quads = -(-counts // 4)
+    control = np.zeros(int(quads.sum()) * 4, np.uint8)
+    control[np.arange(len(ranks)) + np.repeat(np.cumsum(4 * quads - counts) - (4 * quads - counts), counts)] = extra
+    control = control.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
+    data = ranks.view(np.uint8)[(np.arange(4, dtype=np.uint8) <= extra[:, None]).reshape(-1)]
+    sizes = np.r_[0, np.cumsum(extra, dtype=np.int64) + np.arange(1, len(ranks) + 1)]
+    data_ends, control_ends = sizes[np.r_[0, np.cumsum(counts)]].tolist(), np.r_[0, np.cumsum(quads)].tolist()
+    control, data = control.tobytes(), data.tobytes()
+    return [(control[a:b], data[c:d]) for a, b, c, d in zip(control_ends, control_ends[1:], data_ends, data_ends[1:])]
 
 
 def decode_ranks(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
@@ -94,10 +98,12 @@ def write_id_files(documents: DataFrame, folder: str, doc_id: str = "doc_id", id
 
     @F.arrow_udf(BinaryType())
     def coded(column: pa.Array) -> pa.Array:
-        out = []
-        for data in column.to_pylist():
-            own = np.frombuffer(data or b"", "<u4")
-            out.append(struct.pack("<Q", len(own)) + b"".join(encode_ranks(sent.value[own])))
+        out: list[bytes] = []
+        for low in range(0, len(column), 500):  # bounds the memory
+            docs = [data or b"" for data in column.slice(low, 500).to_pylist()]
+            counts = np.array([len(data) // 4 for data in docs], np.int64)
+            pairs = encode_ranks(sent.value[np.frombuffer(b"".join(docs), "<u4")], counts)
+            out += [struct.pack("<Q", n) + control + data for n, (control, data) in zip(counts.tolist(), pairs)]
         return pa.array(out, pa.binary())
 
     def write(batches):
@@ -119,8 +125,15 @@ def write_id_files(documents: DataFrame, folder: str, doc_id: str = "doc_id", id
                                           pa.array([f"{folder}/{name}"]), pa.array([total + held_ids], pa.int64())],
                                          ["number", "path", "n_ids"])
 
-    rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), coded.asNondeterministic()(ids).alias("coded"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    key = F.col(doc_id).cast("long")
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    steps = [k / n_parts for k in range(1, n_parts)] or [0.5]
+    # Own bounds: repartitionByRange would encode everything once more just to sample the ids.
+    bounds = documents.select(F.percentile_approx(key, steps, 100 * n_parts)).first()[0] or []
+    part = F.size(F.filter(F.lit(bounds).cast("array<bigint>"), lambda bound: bound < F.col("doc_id")))
+    rows = documents.select(key.alias("doc_id"), coded.asNondeterministic()(ids).alias("coded"))
+    ordered = (rows.repartitionById(len(steps) + 1, F.when(F.col("doc_id").isNull(), 0).otherwise(part))
+               .sortWithinPartitions("doc_id"))
     ordered.mapInArrow(write, "number long, path string, n_ids long").write.parquet(f"{folder}/files")
     return spark.read.parquet(f"{folder}/files")
 

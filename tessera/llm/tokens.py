@@ -23,7 +23,8 @@ class TextEncoder:
     spaces, which repeat a lot and are remembered from batch to batch.
     """
 
-    MAX_PIECES = 600_000
+    #: Pieces seen once stay for a while; those seen again stay for good, as long as there is room.
+    MAX_NEW, MAX_KNOWN = 200_000, 400_000
     SLICE = 1000
 
     def __init__(self, tokenizer_file: str, plain_specials: bool = False):
@@ -34,21 +35,37 @@ class TextEncoder:
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
         self.begins[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
+        self.new: dict[str, bytes] = {}
 
     def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Remember the ids of each piece with a space in front, many to a call of the tokenizer."""
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece with a space in front, many to a call of the tokenizer."""
+        found: dict[str, bytes] = {}
         plain = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
         parts = [plain[low:low + 256] for low in range(0, len(plain), 256)]
         for part, ids in zip(parts, self._encode_each([" " + " ".join(part) for part in parts])):
             starts = np.flatnonzero(self.begins[ids])
             if len(starts) == len(part):
                 buffer, cuts = ids.tobytes(), (4 * starts).tolist() + [4 * len(ids)]
-                self.known.update(zip(part, [buffer[a:b] for a, b in zip(cuts, cuts[1:])]))
-        rest = [p for p in pieces if p not in self.known]
-        self.known.update(zip(rest, [ids.tobytes() for ids in self._encode_each([" " + p for p in rest])]))
+                found.update(zip(part, [buffer[a:b] for a, b in zip(cuts, cuts[1:])]))
+        rest = [p for p in pieces if p not in found]
+        found.update(zip(rest, [ids.tobytes() for ids in self._encode_each([" " + p for p in rest])]))
+        return found
+
+    def _lookup(self, pieces: list[str]) -> list[bytes]:
+        if len(self.known) > self.MAX_KNOWN:
+            self.known.clear()
+        ids = list(map(self.known.get, pieces))
+        missing = [k for k, found in enumerate(ids) if found is None]
+        again = {pieces[k]: self.new[pieces[k]] for k in missing if pieces[k] in self.new}
+        fresh = self._encode_pieces([pieces[k] for k in missing if pieces[k] not in again])
+        self.known.update(again)
+        self.new = fresh if len(self.new) > self.MAX_NEW else self.new | fresh
+        for k in missing:
+            ids[k] = fresh.get(pieces[k]) or again.get(pieces[k], b"")
+        return ids
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts in a row, and how many each text has."""
@@ -57,13 +74,10 @@ class TextEncoder:
         firsts = pc.if_else(whole, texts, pc.list_element(split, 0)).to_pylist()
         bounds = split.offsets.to_numpy().astype(np.int64)
         coded = split.flatten().dictionary_encode()
-        pieces = coded.dictionary.to_pylist()
-        if len(self.known) > self.MAX_PIECES:
-            self.known.clear()
-        self._learn([p for p in pieces if p not in self.known])
+        pieces = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         entry = coded.indices.to_numpy().astype(np.int64)
         entry[bounds[:-1]] = len(pieces) + np.arange(len(texts))  # no space before the first piece
-        entries = [self.known[p] for p in pieces] + [ids.tobytes() for ids in self._encode_each(firsts)]
+        entries = self._lookup(pieces) + [ids.tobytes() for ids in self._encode_each(firsts)]
         table = np.frombuffer(b"".join(entries), "<u4")
         sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
         starts, lengths = (np.cumsum(sizes) - sizes)[entry], sizes[entry]

@@ -23,10 +23,12 @@ def test_code_round_trip_at_all_lengths():
     rng = random.Random(1)
     for _ in range(200):
         docs = [[rng.getrandbits(rng.choice([1, 8, 9, 16, 17, 24, 25, 32])) for _ in range(rng.randint(0, 9))] for _ in range(rng.randint(0, 5))]
-        coded = [id_coding.encode_ranks(np.array(d, np.uint32)) for d in docs]
-        ranks = id_coding.decode_ranks(b"".join(c for c, _ in coded), b"".join(d for _, d in coded), np.array([len(d) for d in docs], np.int64))
+        counts = np.array([len(d) for d in docs], np.int64)
+        coded = id_coding.encode_ranks(np.array([i for d in docs for i in d], np.uint32), counts)
+        ranks = id_coding.decode_ranks(b"".join(c for c, _ in coded), b"".join(d for _, d in coded), counts)
         assert ranks.tolist() == [i for d in docs for i in d]
-    assert [len(x) for x in id_coding.encode_ranks(np.array([0, 255, 256, 65536, 2 ** 24], np.uint32))] == [2, 11]
+    (control, data), = id_coding.encode_ranks(np.array([0, 255, 256, 65536, 2 ** 24], np.uint32), np.array([5]))
+    assert (len(control), len(data)) == (2, 11)
 
 
 def test_frequent_ids_get_small_ranks(spark):
