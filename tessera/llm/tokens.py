@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ class TextEncoder:
     """
 
     #: Pieces seen once stay for a while; those seen again stay for good, as long as there is room.
-    MAX_NEW, MAX_KNOWN = 200_000, 400_000
+    MAX_NEW, MAX_KNOWN = 100_000, 300_000
     SLICE = 1000
 
     def __init__(self, tokenizer_file: str, plain_specials: bool = False):
@@ -92,12 +92,6 @@ class TextEncoder:
         return np.concatenate(ids), np.r_[0, np.cumsum(np.concatenate(sizes))]
 
 
-@lru_cache(maxsize=2)
-def text_encoder(tokenizer_file: str, plain_specials: bool = False) -> TextEncoder:
-    """The encoder of this Python worker; later tasks go on with what it remembers."""
-    return TextEncoder(tokenizer_file, plain_specials)
-
-
 def encoded(text: Column, tokenizer_file: str, end_id: int, plain_specials: bool = False) -> Column:
     """Ids of the whole text and then ``end_id``, as little-endian unsigned 32-bit numbers in one binary.
 
@@ -105,11 +99,15 @@ def encoded(text: Column, tokenizer_file: str, end_id: int, plain_specials: bool
     special tokens like any other text.
     """
     @F.arrow_udf(BinaryType())
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, bounds = text_encoder(tokenizer_file, plain_specials).encode(texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = TextEncoder(tokenizer_file, plain_specials)  # gone when the task ends, with all that it remembers
+        for texts in batches:
+            parts = [texts.slice(low, encoder.SLICE) for low in range(0, len(texts), encoder.SLICE)]
+            yield pa.concat_arrays([with_end(*encoder.encode(part)) for part in parts]) if parts else pa.array([], pa.binary())
+
+    def with_end(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         ids = np.insert(ids, bounds[1:], np.uint32(end_id))
         offsets = 4 * (bounds + np.arange(len(bounds)))
-        return pa.Array.from_buffers(pa.binary(), len(texts),
-                                     [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
 
     return encode.asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
