@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontaminate, line_dedup, packing, quality, simhash, tokens
-from tessera.llm.common import default_tokenizer, free_name
+from tessera.llm.common import default_tokenizer, free_name, stored_compactly
 from tessera.session import cut_lineage
 from tessera.tables import read_table
 
@@ -45,7 +45,7 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of all documents' token ids, placed in training sequences."""
     ids = tokens.encoded(F.col("text"), default_tokenizer(), end_id=50256, plain_specials=True)
-    return packing.pack(docs.select("doc_id", ids.alias("ids")))
+    return packing.pack(stored_compactly(docs.select("doc_id", ids.alias("ids")), "ids"))
 
 
 STAGES = [

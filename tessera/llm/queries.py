@@ -31,7 +31,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens: one row per piece."""
     docs = read_table(spark, tables_dir, "documents")
     ids = tokens.encoded(F.col("text"), default_tokenizer(), end_id=1)
-    pieces = packing.pack(docs.select("doc_id", ids.alias("ids")))
+    pieces = packing.pack(stored_compactly(docs.select("doc_id", ids.alias("ids")), "ids"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
