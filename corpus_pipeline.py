@@ -44,8 +44,8 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The pieces of all documents' token ids, placed in training sequences."""
-    ids = tokens.encoded(F.col("text"), default_tokenizer(), end_id=50256, plain_specials=True)
-    return packing.pack(stored_compactly(docs.select("doc_id", ids.alias("ids")), "ids"))
+    ids = tokens.encode_documents(docs, default_tokenizer(), end_id=50256, plain_specials=True)
+    return packing.pack(stored_compactly(ids, "ids"))
 
 
 STAGES = [

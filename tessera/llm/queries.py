@@ -30,8 +30,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens: one row per piece."""
     docs = read_table(spark, tables_dir, "documents")
-    ids = tokens.encoded(F.col("text"), default_tokenizer(), end_id=1)
-    pieces = packing.pack(stored_compactly(docs.select("doc_id", ids.alias("ids")), "ids"))
+    pieces = packing.pack(stored_compactly(tokens.encode_documents(docs, default_tokenizer(), end_id=1), "ids"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
 
@@ -82,8 +81,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, counted from flat token files without an index."""
     end_of_text, folder = 50256, scratch_path(spark, "flat-tokens")
     docs = read_table(spark, tables_dir, "documents")
-    ids = tokens.encoded(F.col("text"), default_tokenizer(), end_of_text, plain_specials=True)
-    order = token_files.write_flat_files(docs.select("doc_id", ids.alias("ids")), folder)
+    ids = tokens.encode_documents(docs, default_tokenizer(), end_of_text, plain_specials=True)
+    order = token_files.write_flat_files(ids, folder)
     counted = token_files.count_tokens(token_files.list_flat_files(spark, folder), end_of_text)
     named = counted.withColumn("file", F.element_at(F.split("path", "/"), -1))
     return named.join(order, ["file", "ordinal"]).select("doc_id", "file", "ordinal", "start", "n_tokens")
@@ -92,9 +91,8 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' token ids written to frequency-coded files and read back: place, number and checksum."""
     folder = scratch_path(spark, "token-ids")
-    ids = tokens.encoded(F.col("text"), default_tokenizer(), end_id=0)
-    encoded = stored_compactly(read_table(spark, tables_dir, "documents").select("doc_id", ids.alias("ids")), "ids")
-    id_coding.write_id_files(encoded, folder)
+    ids = tokens.encode_documents(read_table(spark, tables_dir, "documents"), default_tokenizer(), end_id=0)
+    id_coding.write_id_files(stored_compactly(ids, "ids"), folder)
     return id_coding.read_id_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

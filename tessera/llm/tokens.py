@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 #: A space between other white space: there it doesn't begin a piece of its own.
 _INSIDE_RUN = r"[\s\v\x{85}\pZ] [\s\v\x{85}\pZ]"
@@ -24,8 +22,8 @@ class TextEncoder:
     """
 
     #: Pieces seen once stay for a while; those seen again stay for good, as long as there is room.
-    MAX_NEW, MAX_KNOWN = 100_000, 300_000
-    SLICE = 1000
+    MAX_NEW, MAX_KNOWN = 100_000, 200_000
+    SLICE = 500
 
     def __init__(self, tokenizer_file: str, plain_specials: bool = False):
         from tokenizers import Tokenizer
@@ -92,22 +90,24 @@ class TextEncoder:
         return np.concatenate(ids), np.r_[0, np.cumsum(np.concatenate(sizes))]
 
 
-def encoded(text: Column, tokenizer_file: str, end_id: int, plain_specials: bool = False) -> Column:
-    """Ids of the whole text and then ``end_id``, as little-endian unsigned 32-bit numbers in one binary.
+def encode_documents(docs: DataFrame, tokenizer_file: str, end_id: int, plain_specials: bool = False,
+                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc_id, ids): the ids of each whole text and then ``end_id``, as little-endian unsigned 32-bit numbers.
 
     Null text has only the end id. ``plain_specials`` encodes the strings of
     special tokens like any other text.
     """
-    @F.arrow_udf(BinaryType())
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TextEncoder(tokenizer_file, plain_specials)  # gone when the task ends, with all that it remembers
-        for texts in batches:
-            parts = [texts.slice(low, encoder.SLICE) for low in range(0, len(texts), encoder.SLICE)]
-            yield pa.concat_arrays([with_end(*encoder.encode(part)) for part in parts]) if parts else pa.array([], pa.binary())
+    source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
 
-    def with_end(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        ids = np.insert(ids, bounds[1:], np.uint32(end_id))
-        offsets = 4 * (bounds + np.arange(len(bounds)))
-        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids)])
-
-    return encode.asNondeterministic()(F.coalesce(text.cast("string"), F.lit("")))
+    def encode(batches):
+        encoder = TextEncoder(tokenizer_file, plain_specials)  # gone when the task ends, with all that it remembers
+        for batch in batches:
+            for low in range(0, len(batch), encoder.SLICE):  # small batches bound the memory
+                part = batch.slice(low, encoder.SLICE)
+                ids, bounds = encoder.encode(part.column("text"))
+                ids = np.insert(ids, bounds[1:], np.uint32(end_id))
+                offsets = (4 * (bounds + np.arange(len(bounds)))).astype(np.int32)
+                column = pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), column], ["doc_id", "ids"])
+
+    return source.mapInArrow(encode, StructType([source.schema["doc_id"], StructField("ids", BinaryType())]))
