@@ -265,4 +265,4 @@ def path_pairs(paths: DataFrame) -> DataFrame:
 
 def path_length_histogram(pairs: DataFrame) -> DataFrame:
     """Pairs per distance, 0 included, ascending."""
-    return pairs.groupBy("dist").agg(F.count(F.lit(1)).alias("count")).orderBy("dist")
+    return pairs.groupBy("dist").agg(F.count(F.lit(1)).alias("pairs")).orderBy("dist")

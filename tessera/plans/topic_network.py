@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph, topics
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, scratch_path
 from tessera.sources.xml_records import first_element_integer, split_records
 from tessera.tables import read_table
 
@@ -323,13 +323,17 @@ def sampled_shortest_paths(spark, tables_dir, fraction: float = PATH_SOURCE_FRAC
     return _net(spark, tables_dir).paths(fraction, seed)
 
 
-def topic_network_report(spark, tables_dir) -> DataFrame:
+def topic_network_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     """The whole citation job summarised in one row.
 
-    Side outputs computed on the way (topic counts, top pairs, path-length
-    statistics and histogram) are available from ``topic_network_outputs``.
+    Topic counts, top pairs, component sizes, path-length figures and malformed
+    records are written to ``out_dir`` on the way, each as a Parquet table (by
+    default in a new folder under the checkpoint folder).
     """
     net = _net(spark, tables_dir)
+    out_dir = out_dir or scratch_path(spark, "topic-network")
+    for name, output in _side_outputs(net).items():
+        output.write.parquet(f"{out_dir}/{name}")
     return _report_row(net)
 
 
@@ -350,17 +354,30 @@ def _report_row(net: TopicNetwork) -> DataFrame:
         net.avg_clustering.select("avg_connected").scalar().alias("avg_clustering"))
 
 
-def topic_network_outputs(spark, tables_dir) -> dict[str, DataFrame]:
-    """Every stage of the citation job by name, for writing or inspection."""
-    net = _net(spark, tables_dir)
-    pairs = graph.path_pairs(net.paths())
+def _side_outputs(net: TopicNetwork) -> dict[str, DataFrame]:
+    """The tables that the citation job leaves beside its report, by name."""
+    pairs = cut_lineage(graph.path_pairs(net.paths()), "path-pairs")
     return {
-        "report": _report_row(net),
         "malformed": net.malformed,
         "topic_counts": net.counts,
         "top_cooccurrences": topics.top_pairs(net.cooccurrences),
         "component_sizes": graph.component_sizes(net.components),
         "significant_component_sizes": graph.component_sizes(net.significant_components),
-        "path_length_stats": graph.summary_stats(pairs.filter(F.col("dist") > 0), "dist"),
+        "path_length_stats": _path_length_stats(pairs),
         "path_length_histogram": graph.path_length_histogram(pairs),
     }
+
+
+def _path_length_stats(pairs: DataFrame) -> DataFrame:
+    return graph.summary_stats(pairs.filter(F.col("dist") > 0), "dist", integral=True)
+
+
+def path_length_stats(spark, tables_dir, fraction: float = PATH_SOURCE_FRACTION, seed: int = PATH_SOURCE_SEED) -> DataFrame:
+    """count, mean, stddev, max and min of the distances between sampled topics and those they reach."""
+    return _path_length_stats(graph.path_pairs(_net(spark, tables_dir).paths(fraction, seed)))
+
+
+def path_length_histogram(spark, tables_dir, fraction: float = PATH_SOURCE_FRACTION,
+                          seed: int = PATH_SOURCE_SEED) -> DataFrame:
+    """dist, pairs: how many topic pairs lie at each distance, from sampled topics to all they reach."""
+    return graph.path_length_histogram(graph.path_pairs(_net(spark, tables_dir).paths(fraction, seed)))

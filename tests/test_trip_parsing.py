@@ -33,6 +33,20 @@ def test_lenient_datetimes_and_coordinates(spark):
     assert got["c"].pickup_ms == 1615107900000
 
 
+def test_any_year_counts_and_no_value_stops_the_job(spark):
+    times = ["12021-01-01 00:00:00", "0000-13-01 00:00:00", "2021-200000-01 00:00:00", "0-1-1 0:0:0", "2000-02-29 0:0:0",
+             "1970-1-1 0:0:7", "2021-03-01 2562047788016:0:0", "2021-99999999999-01 00:00:00", "99999999999999999999-1-1 0:0:0"]
+    got = [r.pickup_ms for r in tr.with_parsed(raw_rows(spark, [("a", t, None, "1", "1", "1", "1") for t in times])).collect()]
+    year_1 = -62_135_596_800_000
+    year_12021 = 1000 * (1_609_459_200 + 25 * 146_097 * 86_400)  # 25 cycles of 400 years after 2021
+    assert got[:2] == [year_12021, year_1]
+    assert got[2] is not None and got[3:6] == [year_1 - 366 * 86_400_000, 951_782_400_000, 7000]
+    assert got[6:] == [None, None, None]
+    bad = ["40.7d", "0x1p3", "NaN", "Infinity", ".", "1 2"]
+    parsed = tr.with_parsed(raw_rows(spark, [("a", None, None, "1", "1", "1", x) for x in [*bad, "-.5", "4.", "1e2"]]))
+    assert sorted(r.dropoff_y for r in tr.good_trips(parsed).collect()) == [-0.5, 4.0, 100.0]
+
+
 def test_bad_rows_go_to_quarantine_with_causes(spark):
     df = raw_rows(spark, [
         ("a", "junk", "2021-03-07T09:05:00", "abc", "40,7521", " ", ""),
