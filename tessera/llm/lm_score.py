@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -20,7 +21,6 @@ ORDER = 3
 N_GRAMS = 256 ** ORDER
 #: How many observations the next shorter context is worth.
 SMOOTHING = 20.0
-SLICE = 4 << 20
 
 
 def text_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -37,19 +37,13 @@ def text_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def count_trigrams(docs: DataFrame, text: str, target: str) -> DataFrame:
     """(code, target, background): how often each trigram occurs in target texts and in all texts."""
     def count(batches):
-        totals = np.zeros((2, N_GRAMS), np.uint32)
         for batch in batches:
             for chosen in (False, True):
-                texts = batch.filter(pa.compute.equal(batch.column("target"), chosen)).column("text").to_pylist()
-                codes = text_codes(texts)[0] if texts else []
-                for low in range(0, len(codes), SLICE):
-                    part = np.bincount(codes[low:low + SLICE], minlength=N_GRAMS).astype(np.uint32)
-                    totals[1] += part
-                    if chosen:
-                        totals[0] += part
-        seen = np.flatnonzero(totals[1])
-        yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (seen, *totals[:, seen])],
-                                         ["code", "target", "background"])
+                texts = batch.filter(pc.equal(batch.column("target"), chosen)).column("text").to_pylist()
+                if texts:
+                    found, n = np.unique(text_codes(texts)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n * chosen), pa.array(n)],
+                                                     ["code", "target", "background"])
 
     rows = docs.select(utf8(text).alias("text"), F.coalesce(F.col(target).cast("boolean"), F.lit(False)).alias("target"))
     counted = rows.mapInArrow(count, "code long, target long, background long")

@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (decontaminate, id_coding, line_dedup, lm_score, packing, quality, simhash, token_files, tokens,
                          toxicity, warc)
-from tessera.llm.common import default_tokenizer, stored_compactly
+from tessera.llm.common import default_tokenizer, send_small_batches, stored_compactly
 from tessera.session import cut_lineage, scratch_path
 from tessera.tables import read_table
 
 
+def _long_rows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    send_small_batches(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents checked for passages of benchmark items: words hit and items found."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _long_rows(spark, tables_dir, "documents").select("doc_id", "text")
     found = decontaminate.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
     leaks = F.col("leaks")
     return found.select("doc_id", leaks["n_words"].alias("n_words"), leaks["n_hit"].alias("n_hit"),
@@ -29,7 +34,7 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2,048 tokens: one row per piece."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _long_rows(spark, tables_dir, "documents")
     pieces = packing.pack(stored_compactly(tokens.encode_documents(docs, default_tokenizer(), end_id=1), "ids"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset")
@@ -37,13 +42,13 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
+    groups = simhash.near_duplicate_groups(_long_rows(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality measures, and whether the limits of its language and source keep it."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _long_rows(spark, tables_dir, "documents")
     measured = cut_lineage(quality.measure(docs).select("doc_id", "lang", "source", "quality"), "quality")
     limits = cut_lineage(quality.group_limits(measured), "quality-limits")
     judged = quality.judge(measured, limits)
@@ -53,7 +58,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents after the removal of lines that many of them share: lines before, lines dropped, digest."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _long_rows(spark, tables_dir, "documents").select("doc_id", "text")
     lines = F.col("lines")
     return line_dedup.drop_shared_lines(docs).select(
         "doc_id", lines["n_lines"].alias("n_lines"), lines["n_dropped"].alias("n_dropped"),
@@ -63,7 +68,7 @@ def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> Data
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All pages written to web archives and read back: one row per record."""
     folder = scratch_path(spark, "archive")
-    warc.write_bundles(read_table(spark, tables_dir, "pages"), folder)
+    warc.write_bundles(_long_rows(spark, tables_dir, "pages"), folder)
     records = warc.read_bundles(spark, folder, payloads=False)
     return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
                           "record_type", F.col("refers_to").cast("long").alias("refers_to"))
@@ -71,7 +76,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document resembles those labelled as good than all documents, per token."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _long_rows(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("target"))
     difference = lm_score.fit_difference(docs.join(good, "doc_id", "left"))
     return lm_score.score(docs, difference).select("doc_id", "score.n_tokens", F.col("score.difference").alias("score"))
@@ -80,7 +85,7 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, counted from flat token files without an index."""
     end_of_text, folder = 50256, scratch_path(spark, "flat-tokens")
-    docs = read_table(spark, tables_dir, "documents")
+    docs = _long_rows(spark, tables_dir, "documents")
     ids = tokens.encode_documents(docs, default_tokenizer(), end_of_text, plain_specials=True)
     order = token_files.write_flat_files(ids, folder)
     counted = token_files.count_tokens(token_files.list_flat_files(spark, folder), end_of_text)
@@ -91,14 +96,14 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents' token ids written to frequency-coded files and read back: place, number and checksum."""
     folder = scratch_path(spark, "token-ids")
-    ids = tokens.encode_documents(read_table(spark, tables_dir, "documents"), default_tokenizer(), end_id=0)
+    ids = tokens.encode_documents(_long_rows(spark, tables_dir, "documents"), default_tokenizer(), end_id=0)
     id_coding.write_id_files(stored_compactly(ids, "ids"), folder)
     return id_coding.read_id_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that never saw the held-out fifth."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = _long_rows(spark, tables_dir, "documents").select("doc_id", "text")
     model = toxicity.learn(toxicity.training_rows(docs, read_table(spark, tables_dir, "labels")))
     return toxicity.score(docs, model).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
