@@ -36,7 +36,8 @@ def test_lenient_datetimes_and_coordinates(spark):
 def test_any_year_counts_and_no_value_stops_the_job(spark):
     times = ["12021-01-01 00:00:00", "0000-13-01 00:00:00", "2021-200000-01 00:00:00", "0-1-1 0:0:0", "2000-02-29 0:0:0",
              "1970-1-1 0:0:7", "2021-03-01 2562047788016:0:0", "2021-99999999999-01 00:00:00", "99999999999999999999-1-1 0:0:0"]
-    got = [r.pickup_ms for r in tr.with_parsed(raw_rows(spark, [("a", t, None, "1", "1", "1", "1") for t in times])).collect()]
+    parsed = tr.with_parsed(raw_rows(spark, [("a", t, None, "1", "1", "1", "1") for t in times]))
+    got = [None if r.errors else r.pickup_ms for r in parsed.collect()]
     year_1 = -62_135_596_800_000
     year_12021 = 1000 * (1_609_459_200 + 25 * 146_097 * 86_400)  # 25 cycles of 400 years after 2021
     assert got[:2] == [year_12021, year_1]
