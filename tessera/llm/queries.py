@@ -78,7 +78,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document resembles those labelled as good than all documents, per token."""
     docs = _long_rows(spark, tables_dir, "documents").select("doc_id", "text")
     good = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("target"))
-    difference = lm_score.fit_difference(docs.join(good, "doc_id", "left"))
+    # Labels grow with the documents: the join is planned alike at every size, and never broadcasts them.
+    difference = lm_score.fit_difference(docs.join(good.hint("merge"), "doc_id", "left"))
     return lm_score.score(docs, difference).select("doc_id", "score.n_tokens", F.col("score.difference").alias("score"))
 
 
