@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,7 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str, plain_specials: bool = False):
         from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; each thread would hold memory of its own
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = plain_specials
         vocabulary = self.tokenizer.get_vocab()
@@ -57,12 +60,19 @@ class TextEncoder:
             self.known.clear()
         ids = list(map(self.known.get, pieces))
         missing = [k for k, found in enumerate(ids) if found is None]
-        again = {pieces[k]: self.new[pieces[k]] for k in missing if pieces[k] in self.new}
-        fresh = self._encode_pieces([pieces[k] for k in missing if pieces[k] not in again])
-        self.known.update(again)
-        self.new = fresh if len(self.new) > self.MAX_NEW else self.new | fresh
+        fresh = []
         for k in missing:
-            ids[k] = fresh.get(pieces[k]) or again.get(pieces[k], b"")
+            ids[k] = self.new.pop(pieces[k], None)
+            if ids[k] is None:
+                fresh.append(k)
+            else:
+                self.known[pieces[k]] = ids[k]
+        if len(self.new) > self.MAX_NEW:
+            self.new.clear()
+        found = self._encode_pieces([pieces[k] for k in fresh])
+        for k in fresh:
+            ids[k] = found[pieces[k]]
+        self.new.update(found)
         return ids
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
