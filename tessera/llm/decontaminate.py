@@ -214,6 +214,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
     return found
 
 
+def _cut(text: bytes, spans: list[list[int]]) -> bytes:
+    """The text without the words in ``spans``."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for first, last in spans:
+        kept.append(text[at:places[first][0]])
+        at = places[last][1]
+    return b"".join([*kept, text[at:]])
+
+
 def _without(text: bytes, automaton: ItemAutomaton) -> tuple[bytes, float]:
     """The text without its hit words, and the share of words that were hit at first."""
     share = None
@@ -224,12 +234,7 @@ def _without(text: bytes, automaton: ItemAutomaton) -> tuple[bytes, float]:
             share = sum(b - a + 1 for a, b in spans) / max(1, len(words))
         if not spans:
             return text, share
-        places = [m.span() for m in _WORD.finditer(text)]
-        kept, at = [], 0
-        for first, last in spans:  # what then meets may match anew, hence the loop
-            kept.append(text[at:places[first][0]])
-            at = places[last][1]
-        text = b"".join([*kept, text[at:]])
+        text = _cut(text, spans)  # what then meets may match anew, hence the loop
 
 
 def _clean_udf(sent, max_coverage: float):
@@ -242,6 +247,11 @@ def _clean_udf(sent, max_coverage: float):
     return clean.asNondeterministic()
 
 
+@F.arrow_udf(StringType())
+def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([_cut(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.binary()).cast(pa.string())
+
+
 def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                  item_text: str = "text", window: int = WINDOW, max_coverage: float = 0.5,
                  shard_words: int = SHARD_WORDS) -> DataFrame:
@@ -251,12 +261,25 @@ def remove_leaks(docs: DataFrame, items: DataFrame, text: str = "text", item_id:
     of the text; a document of which they cover more than the share
     ``max_coverage`` goes as a whole. Other texts, null ones too, stay as they are.
     """
-    sc = docs.sparkSession.sparkContext
-    own = free_name(docs, "cleaned")
-    for n, automaton in enumerate(item_shards(items, item_id, item_text, window, shard_words)):
-        if n:
-            docs = cut_lineage(docs, "decontaminated")
-        clean = _clean_udf(sc.broadcast(automaton), max_coverage)
+    shards = item_shards(items, item_id, item_text, window, shard_words)
+    automaton = next(shards)
+    if next(shards, None) is None:
+        own = free_name(docs, "cleaned")
+        clean = _clean_udf(docs.sparkSession.sparkContext.broadcast(automaton), max_coverage)
         cleaned = docs.withColumn(own, clean(F.col(text).cast("string").cast("binary")))
-        docs = cleaned.where(F.col(own)["keep"]).withColumn(text, F.col(own)["text"]).drop(own)
-    return docs
+        return cleaned.where(F.col(own)["keep"]).withColumn(text, F.col(own)["text"]).drop(own)
+    del automaton
+    own = free_name(docs, "leaks")
+    leaks = F.col(own)
+
+    def matched(texts: DataFrame) -> DataFrame:
+        return cut_lineage(find_leaks(texts, items, text, item_id, item_text, own, window, shard_words), "decontaminated")
+
+    # All automata see the same text before anything is judged or cut.
+    found = matched(docs.withColumn(text, F.col(text).cast("string")))
+    found = found.where(leaks["n_hit"] / F.greatest(leaks["n_words"], F.lit(1)) <= max_coverage)
+    clean = found.where(leaks["n_hit"] == 0)
+    while not (hit := found.where(leaks["n_hit"] > 0)).isEmpty():  # what meets after a cut may match anew
+        found = matched(hit.withColumn(text, _cut_spans(F.col(text).cast("binary"), leaks["spans"])).drop(own))
+        clean = clean.unionByName(found.where(leaks["n_hit"] == 0))
+    return clean.drop(own)

@@ -80,6 +80,23 @@ def test_removal_leaves_no_passage_and_clean_texts_alone(spark, odd_docs):
     assert out.where("doc_id < 100 or doc_id is null").count() == odd_docs.count()
 
 
+def test_removal_with_several_automata_gives_the_same_texts(spark, odd_docs):
+    one, two = ([f"{name}{k}" for k in range(12)] for name in ("one", "two"))
+    filler = [f"other{k}" for k in range(16)]
+    overlap = one[6:] + [f"more{k}" for k in range(6)]  # shares words with the first item's end
+    items = spark.createDataFrame([(k, " ".join(ws)) for k, ws in enumerate((one, two, overlap))], "item_id int, text string")
+    texts = {100: one + filler + two,  # each item covers 30 %, both together 60 %
+             101: filler * 3 + one + overlap[6:] + filler,  # cutting one item alone splits the other's passage
+             102: filler * 4 + one[:6] + two + one[6:],  # cutting one item joins the other
+             103: filler}
+    docs = odd_docs.unionByName(spark.createDataFrame([(k, " ".join(ws), "en", "a", 0) for k, ws in texts.items()], odd_docs.schema))
+    whole, parts = (decontaminate.remove_leaks(docs, items, shard_words=n) for n in (250_000, 12))
+    assert parts.columns == docs.columns
+    assert sorted(map(str, parts.collect())) == sorted(map(str, whole.collect()))
+    kept = {r["doc_id"]: r["text"].split() for r in parts.where("doc_id >= 100").collect()}
+    assert kept == {101: filler * 4, 102: filler * 4, 103: filler}
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     items = spark.createDataFrame([(None, "one"), (3, None)], "item_id int, text string")
     found = decontaminate.find_leaks(odd_docs, items, into="found").where("found.n_hit > 0").collect()
