@@ -1,99 +1,148 @@
 """Scoring texts by the difference of two language models' losses.
 
 One model learns from chosen target documents, the other from all documents.
-Both are trigram models over the same vocabulary, the 256 byte values, so no
-text has unknown tokens and the whole difference fits one table of fixed size.
-The mean difference per token tells how much more a text resembles the target.
+Both are trigram models over the same vocabulary, the ids of one tokenizer, so
+no text has unknown tokens. Their counts are one Spark table that grows with
+the corpus; a document's trigrams are counted and joined to it. The mean
+difference per token tells how much more a text resembles the target.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from tessera.llm.common import utf8
+from tessera.llm.common import stored_compactly
+from tessera.llm.tokens import encode_documents
+from tessera.session import cut_lineage
 
 ORDER = 3
-N_GRAMS = 256 ** ORDER
+#: An n-gram's code holds so many bits for each token, the last token in the lowest ones.
+BITS = 21
+#: Stands twice before each text; no tokenizer has that many tokens.
+START = 2 ** BITS - 1
 #: How many observations the next shorter context is worth.
 SMOOTHING = 20.0
 
 
-def text_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram code of each byte of all texts, each text begun anew, and where each text's codes begin and end."""
-    data = np.frombuffer(b"\0\0" + b"\0\0".join(texts), np.uint8).astype(np.int32)
-    codes = data[:-2] << 16 | data[1:-1] << 8 | data[2:]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+def vocabulary_size(tokenizer_file: str) -> int:
+    """One more than the highest token id of the tokenizer."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        content = json.load(file)
+    return 1 + max([*content["model"]["vocab"].values(), *(t["id"] for t in content.get("added_tokens", []))])
+
+
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """(row, doc, ids), stored: a number for each row, its other columns as a struct, and its text's token ids."""
+    others = [F.col(c) for c in docs.columns if c != text]
+    numbered = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), F.struct(*others).alias("doc")).alias("key"), text)
+    coded = encode_documents(numbered, tokenizer_file, end_id=0, plain_specials=True, doc_id="key", text=text)
+    ids = F.expr("substring(ids, 1, length(ids) - 4)")  # without the end id
+    return stored_compactly(coded.select("doc_id.row", "doc_id.doc", ids.alias("ids")), "encoded-texts")
+
+
+def trigram_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The code of the trigram that ends at each token, each text begun anew, and the number of each one's text."""
+    start = np.array([START, START], "<u4").tobytes()
+    data = np.frombuffer(start + start.join(texts), "<u4").astype(np.int64)
+    codes = data[:-2] << 2 * BITS | data[1:-1] << BITS | data[2:]
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) // 4
     begin = np.cumsum(sizes + 2) - sizes - 2
     inside = np.ones(len(codes), bool)
     inside[(begin[1:, None] - np.array([1, 2])).ravel()] = False  # codes that end in what parts two texts
-    return codes[inside], np.r_[0, np.cumsum(sizes)]
+    return codes[inside], np.repeat(np.arange(len(texts)), sizes)
 
 
-def count_trigrams(docs: DataFrame, text: str, target: str) -> DataFrame:
-    """(code, target, background): how often each trigram occurs in target texts and in all texts."""
+def count_trigrams(encoded: DataFrame, target: Column) -> DataFrame:
+    """(code, target, background), stored: how often each trigram occurs in target texts and in all texts."""
     def count(batches):
         for batch in batches:
             for chosen in (False, True):
-                texts = batch.filter(pc.equal(batch.column("target"), chosen)).column("text").to_pylist()
+                texts = batch.filter(pc.equal(batch.column("target"), chosen)).column("ids").to_pylist()
                 if texts:
-                    found, n = np.unique(text_codes(texts)[0], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n * chosen), pa.array(n)],
+                    found, n = np.unique(trigram_codes(texts)[0], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n * chosen), pa.array(n)],
                                                      ["code", "target", "background"])
 
-    rows = docs.select(utf8(text).alias("text"), F.coalesce(F.col(target).cast("boolean"), F.lit(False)).alias("target"))
-    counted = rows.mapInArrow(count, "code long, target long, background long")
-    return counted.groupBy("code").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    rows = encoded.select("ids", F.coalesce(target.cast("boolean"), F.lit(False)).alias("target"))
+    return cut_lineage(_summed(rows.mapInArrow(count, "code long, target long, background long"), F.col("code")), "trigram-counts")
 
 
-def log_probabilities(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Log probability of every byte after every two, smoothed by shorter contexts, as a table by code."""
-    table = np.zeros(N_GRAMS, np.float32)
-    table[codes] = counts
-    table = table.reshape(256, 256, 256)
-    pairs = table.sum(0, dtype=np.float64)
-    singles = pairs.sum(0)
-    lower = (singles + 1) / (singles.sum() + 256)
-    lower = (pairs + SMOOTHING * lower) / (pairs.sum(1, keepdims=True) + SMOOTHING)
-    for first in range(256):  # one slice at a time bounds the memory
-        own = table[first]
-        table[first] = np.log((own + SMOOTHING * lower) / (own.sum(1, keepdims=True) + SMOOTHING))
-    return table.reshape(-1)
+def _summed(counts: DataFrame, code: Column) -> DataFrame:
+    return counts.groupBy(code.alias("code")).agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
-def fit_difference(docs: DataFrame, text: str = "text", target: str = "target") -> np.ndarray:
-    """Loss of the background model minus loss of the target model, by trigram code.
+def _probabilities(codes: DataFrame, counts: DataFrame, vocabulary: int, order: int = ORDER) -> DataFrame:
+    """(code, p_target, p_background): both models' probability of the last token of each n-gram in ``codes`` after the others.
 
-    Both models count all of their texts; ``target`` is true for documents of
-    the target (null: not). Without any, or without texts, all differences are small.
-    At most one row per trigram of bytes comes to the driver.
+    ``counts`` has the n-grams of this order; shorter contexts smooth the counts.
     """
-    counts = count_trigrams(docs, text, target).toPandas()
-    codes = counts["code"].to_numpy(np.int64)
-    difference = log_probabilities(codes, counts["target"].to_numpy())
-    difference -= log_probabilities(codes, counts["background"].to_numpy())
-    return difference
+    models = ("target", "background")
+    known = codes.join(counts.hint("merge"), "code", "left")
+    if order == 1:
+        totals = counts.agg(*[F.coalesce(F.sum(m), F.lit(0)).alias(f"all_{m}") for m in models])
+        return known.crossJoin(F.broadcast(totals)).select(
+            "code", *[((F.coalesce(m, F.lit(0)) + 1) / (F.col(f"all_{m}") + vocabulary)).alias(f"p_{m}") for m in models])
+    shorter = F.col("code").bitwiseAND(2 ** (BITS * (order - 1)) - 1)
+    context = F.shiftright("code", BITS)
+    shorter_counts = cut_lineage(_summed(counts, shorter), "shorter-counts")
+    lower = _probabilities(codes.select(shorter.alias("code")).distinct(), shorter_counts, vocabulary, order - 1)
+    lower = lower.toDF("shorter", *[f"lower_{m}" for m in models])
+    contexts = _summed(counts, context).toDF("context", *[f"context_{m}" for m in models])
+    known = known.withColumns({"shorter": shorter, "context": context})
+    joined = known.join(lower.hint("merge"), "shorter").join(contexts.hint("merge"), "context", "left")
+    return joined.select("code", *[((F.coalesce(m, F.lit(0)) + SMOOTHING * F.col(f"lower_{m}"))
+                                    / (F.coalesce(f"context_{m}", F.lit(0)) + SMOOTHING)).alias(f"p_{m}") for m in models])
+
+
+def loss_differences(codes: DataFrame, counts: DataFrame, vocabulary: int) -> DataFrame:
+    """(code, difference), stored: loss of the background model minus loss of the target model at each trigram's last token."""
+    found = _probabilities(codes.select("code"), counts, vocabulary)
+    return cut_lineage(found.select("code", (F.log("p_target") - F.log("p_background")).alias("difference")), "loss-differences")
+
+
+def document_trigrams(encoded: DataFrame) -> DataFrame:
+    """(row, code, n): how often each trigram occurs in each text."""
+    def count(batches):
+        for batch in batches:
+            if len(batch):
+                codes, text = trigram_codes(batch.column("ids").to_pylist())
+                order = np.lexsort((codes, text))
+                codes, text = codes[order], text[order]
+                first = np.flatnonzero(np.r_[True, (np.diff(codes) != 0) | (np.diff(text) != 0)][:len(codes)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("row").take(pa.array(text[first])), pa.array(codes[first]),
+                     pa.array(np.diff(np.r_[first, len(codes)]).astype(np.int32))], ["row", "code", "n"])
 
+    return encoded.select("row", "ids").mapInArrow(count, "row long, code long, n int")
 
-_SCORE = StructType([StructField("n_tokens", LongType()), StructField("difference", DoubleType())])
 
+def _sums(encoded: DataFrame, differences: DataFrame) -> DataFrame:
+    """(row, n_known, total): each text's tokens whose trigram is in ``differences``, and the sum over them."""
+    joined = document_trigrams(encoded).join(differences.hint("merge"), "code")
+    return joined.groupBy("row").agg(F.sum("n").alias("n_known"), F.sum(F.col("n") * F.col("difference")).alias("total"))
 
-def score(docs: DataFrame, difference: np.ndarray, text: str = "text", into: str = "score") -> DataFrame:
-    """Add the struct ``into``: n_tokens and the mean loss difference per token, 0 for null and empty texts."""
-    sent = docs.sparkSession.sparkContext.broadcast(difference)  # 64 MB, whatever the corpus
 
-    @F.arrow_udf(_SCORE)
-    def scores(texts: pa.Array) -> pa.Array:
-        if not len(texts):
-            return pa.array([], pa.struct([("n_tokens", pa.int64()), ("difference", pa.float64())]))
-        codes, bounds = text_codes(texts.to_pylist())
-        sums = np.r_[0.0, np.cumsum(sent.value[codes], dtype=np.float64)]
-        sizes = np.diff(bounds)
-        means = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(sizes, 1)
-        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(means)], ["n_tokens", "difference"])
+def score(encoded: DataFrame, counts: DataFrame, vocabulary: int, into: str = "score") -> DataFrame:
+    """The documents' columns without the text, and the struct ``into``: n_tokens and the mean loss difference per token.
 
-    return docs.withColumn(into, scores.asNondeterministic()(utf8(text)))
+    Null and empty texts have 0 of both. The documents may be others than those counted.
+    """
+    n_tokens = (F.length("ids") / 4).cast("long")
+    rows = encoded.select("row", "doc", n_tokens.alias("n_tokens"))
+    sums = cut_lineage(_sums(encoded, loss_differences(counts, counts, vocabulary)), "loss-sums")
+    partly = rows.join(sums.hint("merge"), "row", "left").where(F.coalesce("n_known", F.lit(0)) < F.col("n_tokens")).select("row")
+    if not partly.isEmpty():  # texts with trigrams that were never counted
+        partly = cut_lineage(partly, "texts-with-new-trigrams")
+        others = encoded.join(partly.hint("merge"), "row", "left_semi")
+        codes = document_trigrams(others).select("code").distinct()
+        sums = sums.join(partly.hint("merge"), "row", "left_anti").unionByName(
+            _sums(others, loss_differences(codes, counts, vocabulary)))
+    mean = F.coalesce(F.col("total") / F.col("n_tokens"), F.lit(0.0))
+    return rows.join(sums.hint("merge"), "row", "left").select(
+        "doc.*", F.struct("n_tokens", mean.alias("difference")).alias(into))
