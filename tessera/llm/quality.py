@@ -5,11 +5,14 @@ group go into KLL quantile sketches; sketches merge, so a small group borrows
 those of its whole language, and a small language those of the whole corpus.
 A document is rejected when one of its measures lies far outside the middle
 half of its group. Two fixed base rules come first: too few words, and too
-much of the text inside repeated word windows.
+much of the text inside repeated word windows. Repeated windows have no limit
+by group besides, since clean documents come close to the fixed one.
 """
 
 from __future__ import annotations
 
+from operator import eq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,9 +28,9 @@ MAX_REPEAT_PERCENT = 30
 
 #: Least spread that a group is granted for each measure, in the measure's own
 #: unit, so that a group of near-identical documents doesn't reject the next one.
-MIN_SPREAD = {"word_length": 0.2, "symbol_rate": 0.04, "dup_line_rate": 0.1, "repeat_rate": 0.05}
+MIN_SPREAD = {"word_length": 0.2, "symbol_rate": 0.04, "dup_line_rate": 0.06, "echo_rate": 0.04}
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_echo_words")
 
 
 def repeated_window_words(words: list[bytes], width: int = WINDOW_WORDS) -> int:
@@ -64,7 +67,8 @@ def measure_text(text: bytes) -> tuple[int, ...]:
     worded = [line for line in lines if line.strip()] if len(lines) > 1 else []
     return (len(words), len(b"".join(words).decode("utf-8", "replace")),
             len(text) - len(text.translate(None, SYMBOLS)), len(lines),
-            len(worded) - len(set(worded)), repeated_window_words(words))
+            len(worded) - len(set(worded)), repeated_window_words(words),
+            sum(map(eq, words, words[1:])))  # words equal to the one before
 
 
 @F.arrow_udf(StructType([StructField(name, LongType()) for name in MEASURES]))
@@ -85,7 +89,7 @@ def _rates(quality: str) -> dict[str, Column]:
     return {"word_length": q["word_chars"] / per_word,
             "symbol_rate": q["n_symbols"] / per_word,
             "dup_line_rate": q["n_dup_lines"] / F.greatest(q["n_lines"], F.lit(1)),
-            "repeat_rate": q["n_repeat_words"] / per_word}
+            "echo_rate": q["n_echo_words"] / per_word}
 
 
 def base_failed(quality: str = "quality") -> Column:

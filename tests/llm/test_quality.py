@@ -17,7 +17,7 @@ def plain_measures(text):
     dup = sum(bool(re.search(r"[^\x20\x09-\x0D]", line)) and line in lines[:k] for k, line in enumerate(lines))
     windows = [tuple(found[k:k + 8]) for k in range(len(found) - 7)]
     covered = {w for k, window in enumerate(windows) if windows.count(window) > 1 for w in range(k, k + 8)}
-    return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines), dup, len(covered)
+    return len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines), dup, len(covered), sum(a == b for a, b in zip(found, found[1:]))
 
 
 def test_measures_equal_plain_counting():
@@ -33,8 +33,8 @@ def test_query_follows_base_rules_and_labels(spark, small_dir):
     rows = queries.document_quality(spark, small_dir).collect()
     assert len(rows) == len(docs)
     for r in rows[::10]:
-        n, chars, symbols, _, dup, repeated = plain_measures(docs[r["doc_id"]])
-        assert tuple(r)[1:7] == (n, chars, symbols, dup, repeated, n < 20 or 100 * repeated > 30 * n)
+        n, chars, symbols, _, dup, repeated, echoes = plain_measures(docs[r["doc_id"]])
+        assert tuple(r)[1:8] == (n, chars, symbols, dup, repeated, echoes, n < 20 or 100 * repeated > 30 * n)
     sound = [(r["kept"], labels[r["doc_id"]]) for r in rows if r["doc_id"] in labels and not r["base_failed"]]
     assert not any(r["kept"] for r in rows if r["base_failed"])
     assert all(kept for kept, good in sound if good)
@@ -54,6 +54,18 @@ def test_limits_adapt_to_each_source(spark):
     assert len(judged) == docs.count()
 
 
+def test_limits_reject_words_in_a_row_and_repeated_lines(spark):
+    rng = random.Random(3)
+    rows = [(k, words(rng, 60)) for k in range(300)]
+    rows.append((1000, " ".join(f"{w} " * 5 for w in words(rng, 15).split(" "))))  # made up, like all texts here
+    rows.append((1001, "\n".join(f"menu\n{words(rng, 9)}" for _ in range(10))))
+    rows.append((1002, "\n".join([*(words(rng, 9) for _ in range(8)), "menu", "menu"])))
+    measured = quality.measure(spark.createDataFrame([(*row, "en", "news") for row in rows], "doc_id int, text string, lang string, source string"))
+    assert measured.where(quality.base_failed()).isEmpty()
+    judged = quality.judge(measured, quality.group_limits(measured)).collect()
+    assert {r["doc_id"] for r in judged if not r["kept"]} == {1000, 1001}
+
+
 def test_odd_and_empty_tables(odd_docs, no_docs):
     measured = quality.measure(odd_docs, into="leaks")  # replaces the column of that name
     judged = quality.judge(measured, quality.group_limits(measured, quality="leaks"), quality="leaks")
