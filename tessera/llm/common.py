@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.session import scratch_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def utf8(column: str | Column) -> Column:
@@ -31,6 +32,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def word_tokenizer() -> str:
+    """Path of the BPE file with word ends in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER_FILE)
+
+
 def stored_compactly(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Zstandard-compressed Parquet in the shared folder and read back."""
     path = scratch_path(df.sparkSession, name)

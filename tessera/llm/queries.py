@@ -6,12 +6,14 @@ and reports its result per document, with digests instead of texts or ids.
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontaminate, id_coding, line_dedup, lm_score, packing, quality, simhash, token_files, tokens,
-                         toxicity, warc)
-from tessera.llm.common import default_tokenizer, send_small_batches, stored_compactly
+from tessera.llm import (bpe, decontaminate, id_coding, lexical, line_dedup, lm_score, merkle, packing, quality,
+                         simhash, token_files, tokens, toxicity, warc)
+from tessera.llm.common import default_tokenizer, send_small_batches, stored_compactly, word_tokenizer
 from tessera.session import cut_lineage, scratch_path
 from tessera.tables import read_table
 
@@ -110,3 +112,39 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn(toxicity.training_rows(docs, read_table(spark, tables_dir, "labels")))
     return toxicity.score(docs, model).select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score",
                                               (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+def table_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A hash tree over the documents by source, tried out on altered copies.
+
+    Every document is proved against the root. In about a fifth of them the
+    text's capital letters are turned small first, so their proof must fail if
+    there were any.
+    """
+    docs = _long_rows(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0,
+                     F.translate("text", ascii_uppercase, ascii_lowercase)).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", merkle.row_digest(*fields, "text").alias("leaf"),
+                         merkle.row_digest(*fields, altered).alias("found_leaf"))
+    tree = merkle.build(leaves)
+    manifest = F.col("manifest")
+    checked = tree.select("doc_id", "leaf", manifest["subroot"].alias("subroot"), manifest["root"].alias("root"),
+                          merkle.proof_digest(manifest["path"]).alias("proof_sha256"),
+                          merkle.fold(F.col("found_leaf"), manifest["path"]).alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text encoded as word-level BPE ids and decoded again: number of ids and both digests."""
+    docs = _long_rows(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = bpe.encode_texts(docs, word_tokenizer()).drop("text")
+    decoded = bpe.decode_ids(encoded, word_tokenizer())
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by the terms they share."""
+    docs = _long_rows(spark, tables_dir, "documents").select("doc_id", "text")
+    return lexical.search(docs, read_table(spark, tables_dir, "benchmark"))
