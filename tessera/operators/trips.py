@@ -8,10 +8,13 @@ causes, in a quarantine; nothing is dropped silently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.durations import whole_units_between
 from tessera.functions.parsing import decimal_number, lenient_epoch_millis
+from tessera.operators.ordering import sorted_ranges, with_next, with_running
+from tessera.session import cut_lineage
 from tessera.tables import require_columns
 
 RAW_COLUMNS = ["medallion", "hack_license", "vendor_id", "rate_code", "store_and_fwd_flag",
@@ -98,16 +101,14 @@ def outcome_counts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy((F.size("errors") == 0).alias("good")).count()
 
 
-def whole_hours(pickup: Column, dropoff: Column) -> Column:
+def whole_hours() -> Column:
     """Trip duration in whole hours, truncated toward zero."""
-    d = dropoff - pickup
-    return F.when(d >= 0, F.floor(d / MS_PER_HOUR)).otherwise(-F.floor(-d / MS_PER_HOUR)).cast("bigint")
+    return whole_units_between("pickup_ms", "dropoff_ms", MS_PER_HOUR)
 
 
 def duration_filter(trips: DataFrame, min_hours: int = 0, max_hours: int = 3) -> DataFrame:
     """Keep trips whose truncated whole-hour duration lies in [min_hours, max_hours]."""
-    h = whole_hours(F.col("pickup_ms"), F.col("dropoff_ms"))
-    return trips.filter(h.between(min_hours, max_hours))
+    return trips.filter(whole_hours().between(min_hours, max_hours))
 
 
 def zero_coordinate_filter(trips: DataFrame) -> DataFrame:
@@ -118,8 +119,7 @@ def zero_coordinate_filter(trips: DataFrame) -> DataFrame:
 
 def hours_histogram(trips: DataFrame) -> DataFrame:
     """hours (truncated toward zero), count; ascending by hours."""
-    return (trips.groupBy(whole_hours(F.col("pickup_ms"), F.col("dropoff_ms")).alias("hours"))
-            .count().orderBy("hours"))
+    return trips.groupBy(whole_hours().alias("hours")).count().orderBy("hours")
 
 
 # ---------------------------------------------------------------------------
@@ -129,82 +129,78 @@ def hours_histogram(trips: DataFrame) -> DataFrame:
 _ORDER = ["pickup_ms", "dropoff_ms", "pickup_x", "pickup_y", "dropoff_x", "dropoff_y"]
 
 
-def _time_buckets(trips: DataFrame, rows_per_bucket: int) -> DataFrame:
-    """Per licence with more than ``rows_per_bucket`` trips: how to cut it by pickup time.
+def _in_driver_order(trips: DataFrame, *carried: str) -> tuple[DataFrame, list[str]]:
+    """Trips and the columns that order them: by driver and time, repeated rows told apart by a number."""
+    copies = F.monotonically_increasing_id().alias("copy")
+    return trips.select("license", *_ORDER, *carried, copies), ["license", *_ORDER, "copy"]
 
-    One row per such licence with ``n_buckets`` equal-width pickup-time ranges
-    between its 1st and 99th pickup percentile; pickups outside the range
-    clamp to the end buckets. The table has at most rows / rows_per_bucket
-    rows, which bounds what is broadcast.
-    """
-    heavy = (trips.groupBy(F.col("license").alias("h_license")).agg(F.count(F.lit(1)).alias("n"))
-             .filter(F.col("n") > rows_per_bucket))
-    # Percentiles only for the heavy licences, picked out by a broadcast of that bounded table.
-    heavy_trips = trips.join(F.broadcast(heavy), F.col("license").eqNullSafe(F.col("h_license")))
-    return (heavy_trips.groupBy(F.col("h_license").alias("b_license"), "n")
-            .agg(F.percentile_approx("pickup_ms", F.array(F.lit(0.01), F.lit(0.99)), 1000).alias("q"))
-            .select("b_license",
-                    F.ceil(F.col("n") / F.lit(rows_per_bucket)).cast("bigint").alias("n_buckets"),
-                    F.col("q")[0].alias("lo"), F.col("q")[1].alias("hi")))
-
-
-def next_trips(trips: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+
+def next_trips(trips: DataFrame, *carried: str) -> DataFrame:
     """Pair every trip of a driver with that driver's next trip in pickup order.
 
     Trips are grouped by licence (null licences form one group) and ordered
     by pickup time, then drop-off time and coordinates. A driver with n
     trips gives n-1 rows: license, pickup_ms, dropoff_ms, dropoff_x,
-    dropoff_y, next_pickup_ms, next_dropoff_ms.
-
-    A single driver can hold a large share of all trips, so a heavy licence
-    is cut into pickup-time buckets that different tasks order on their own.
-    Because buckets are ranges of pickup time, the trip after a bucket's
-    last one is the first trip of the licence's next non-empty bucket; those
-    first trips (one per bucket) are found with a small aggregation and
-    stitched back on. Light licences keep one bucket.
+    dropoff_y, next_pickup_ms, next_dropoff_ms, and this trip's columns
+    ``carried``. All trips are sorted once, in ranges, so a driver with a large
+    share of them is spread over many tasks.
+    """
+    paired = with_next(*_in_driver_order(trips, *carried), ["license", "pickup_ms", "dropoff_ms"])
+    following = F.col("next")
+    same_driver = following.isNotNull() & F.col("license").eqNullSafe(following["license"])
+    return paired.where(same_driver).select("license", "pickup_ms", "dropoff_ms", "dropoff_x", "dropoff_y",
+                                            following["pickup_ms"].alias("next_pickup_ms"),
+                                            following["dropoff_ms"].alias("next_dropoff_ms"), *carried)
+
+
+def driver_shifts(trips: DataFrame, break_hours: float = 3) -> DataFrame:
+    """How much of each driver's shifts was spent with passengers.
+
+    A pickup more than ``break_hours`` after the latest drop-off so far starts
+    a new shift. One row per shift: license, shift_start_ms, shift_end_ms (its
+    latest drop-off), trips, busy_ms (time covered by at least one trip) and
+    utilization = busy_ms / length, null for a shift without length. Trips that
+    end before they start are left out; null licences are one driver.
+    """
+    timely = trips.where("dropoff_ms >= pickup_ms")
+    placed = sorted_ranges(*_in_driver_order(timely))
+    seen = with_running(placed, "license", F.col("dropoff_ms"), F.max, "last_dropoff_ms", with_own=False)
+    # After a trip, the clock has to pass its end plus the break; try_subtract gives null for gaps beyond BIGINT.
+    gap = F.try_subtract(F.col("pickup_ms"), F.col("last_dropoff_ms"))
+    starts = F.col("last_dropoff_ms").isNull() | (F.col("pickup_ms") > F.col("last_dropoff_ms")) & (
+        gap.isNull() | (gap > int(break_hours * MS_PER_HOUR)))
+    begun = with_running(seen.withColumn("starts", starts), "license", F.when(F.col("starts"), F.col("place")), F.max, "shift")
+    not_yet_covered = F.when(F.col("starts"), F.col("pickup_ms")).otherwise(F.greatest("pickup_ms", "last_dropoff_ms"))
+    shifts = begun.groupBy("license", "shift").agg(
+        F.min("pickup_ms").alias("shift_start_ms"), F.max("dropoff_ms").alias("shift_end_ms"),
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(F.greatest(F.lit(0), F.col("dropoff_ms") - not_yet_covered)).alias("busy_ms"))
+    return shifts.drop("shift").withColumn(
+        "utilization", F.try_divide(F.col("busy_ms").cast("double"), F.col("shift_end_ms") - F.col("shift_start_ms")))
+
+
+def hourly_balance(pickups: DataFrame, dropoffs: DataFrame) -> DataFrame:
+    """Pickups, drop-offs and their running surplus per borough and hour.
+
+    Both inputs hold borough and time_ms. One row per borough and hour in which
+    anything happens: borough, hour_ms (its first millisecond), pickups,
+    dropoffs, balance = dropoffs - pickups, and running_balance, the sum of the
+    borough's balances up to that hour.
     """
-    buckets = _time_buckets(trips, rows_per_bucket)
-    width = F.greatest(F.lit(1.0), (F.col("hi") - F.col("lo") + 1) / F.col("n_buckets"))
-    raw_bucket = F.floor((F.col("pickup_ms") - F.col("lo")) / width)
-    bucket = F.coalesce(F.least(F.greatest(raw_bucket, F.lit(0)), F.col("n_buckets") - 1),
-                        F.lit(0)).cast("bigint")
-    # ``buckets`` holds one row per heavy licence; the join key is null-safe so
-    # the null-licence group can be cut too.
-    keyed = (trips.join(F.broadcast(buckets), F.col("license").eqNullSafe(F.col("b_license")), "left")
-             .select("license", *_ORDER, bucket.alias("bucket"),
-                     F.col("n_buckets").isNotNull().alias("heavy")))
-
-    within = Window.partitionBy("license", "bucket").orderBy(*_ORDER)
-    paired = keyed.select("license", "bucket", "heavy", *_ORDER,
-                          F.lead("pickup_ms").over(within).alias("next_pickup_ms"),
-                          F.lead("dropoff_ms").over(within).alias("next_dropoff_ms"),
-                          F.lead(F.lit(1)).over(within).isNull().alias("is_last"))
-
-    firsts = keyed.filter("heavy").groupBy("license", "bucket").agg(
-        F.min(F.struct("pickup_ms", "dropoff_ms", "pickup_x", "pickup_y",
-                       "dropoff_x", "dropoff_y")).alias("first"))
-    following = Window.partitionBy("license").orderBy("bucket")
-    stitches = firsts.select(
-        F.col("license").alias("s_license"), F.col("bucket").alias("s_bucket"),
-        F.lead("first").over(following).alias("next_first")).filter(F.col("next_first").isNotNull())
-
-    out = ["license", "pickup_ms", "dropoff_ms", "dropoff_x", "dropoff_y",
-           "next_pickup_ms", "next_dropoff_ms"]
-    inner = paired.filter(~F.col("is_last")).select(*out)
-    last = paired.filter(F.col("is_last") & F.col("heavy"))
-    edges = (last.join(stitches, F.col("license").eqNullSafe(F.col("s_license"))
-                       & (F.col("bucket") == F.col("s_bucket")))
-             .select("license", "pickup_ms", "dropoff_ms", "dropoff_x", "dropoff_y",
-                     F.col("next_first.pickup_ms").alias("next_pickup_ms"),
-                     F.col("next_first.dropoff_ms").alias("next_dropoff_ms")))
-    return inner.unionByName(edges)
+    events = pickups.select("borough", "time_ms", F.lit(0).alias("arrived")).unionByName(
+        dropoffs.select("borough", "time_ms", F.lit(1).alias("arrived")))
+    hours = F.expr(f"time_ms div {MS_PER_HOUR} - if(time_ms % {MS_PER_HOUR} < 0, 1, 0)")
+    counts = events.groupBy("borough", hours.alias("hour")).agg(
+        F.count_if(F.col("arrived") == 0).alias("pickups"), F.sum("arrived").alias("dropoffs"))
+    balanced = cut_lineage(counts.withColumn("balance", F.col("dropoffs") - F.col("pickups")), "hourly-counts")
+    placed = sorted_ranges(balanced, ["borough", "hour"])
+    return with_running(placed, "borough", F.col("balance"), F.sum, "running_balance").select(
+        "borough", (F.col("hour") * MS_PER_HOUR).alias("hour_ms"), "pickups", "dropoffs", "balance", "running_balance")
 
 
 def idle_gaps(sequences: DataFrame) -> DataFrame:
     """Seconds between a drop-off and the driver's next pickup, truncated toward zero."""
-    d = F.col("next_pickup_ms") - F.col("dropoff_ms")
-    seconds = F.when(d >= 0, F.floor(d / 1000)).otherwise(-F.floor(-d / 1000)).cast("bigint")
-    return sequences.withColumn("seconds", seconds)
+    return sequences.withColumn("seconds", whole_units_between("dropoff_ms", "next_pickup_ms", 1000))
 
 
 def next_durations(sequences: DataFrame) -> DataFrame:

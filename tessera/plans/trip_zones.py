@@ -19,6 +19,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.durations import WHOLE_UNITS_SQL
 from tessera.operators import geometry as geo
 from tessera.operators import trips as tr
 from tessera.session import checkpoint_root, cut_lineage, spread_small_input
@@ -48,15 +49,10 @@ class TripJob:
     """Lazily built stages of the trip job over one trip table and one zone map."""
 
     def __init__(self, raw: DataFrame, zone_features: DataFrame | None = None,
-                 largest_first: bool = False, rows_per_bucket: int = 2_000_000,
-                 store_sequences: bool = False):
+                 largest_first: bool = False):
         self.raw = tr.check_trip_columns(raw)
         self.zone_features = zone_features
         self.largest_first = largest_first
-        self.rows_per_bucket = rows_per_bucket
-        # Reports read the labelled sequences more than once; storing them
-        # once keeps the ordered pass and the zone lookup from running twice.
-        self.store_sequences = store_sequences
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "TripJob":
@@ -81,6 +77,10 @@ class TripJob:
     def quarantine(self) -> DataFrame:
         return tr.quarantined_trips(self.parsed)
 
+    def keep_quarantine(self, out_dir: str) -> None:
+        """Write the rows that do not parse to ``out_dir``/quarantine, replacing an earlier run's."""
+        self.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
     @cached_property
     def outcomes(self) -> DataFrame:
         return tr.outcome_counts(self.parsed)
@@ -107,16 +107,21 @@ class TripJob:
 
     @cached_property
     def labelled(self) -> DataFrame:
-        return self.label(self.timely.select("license", "pickup_ms", "dropoff_ms", "dropoff_x", "dropoff_y"))
+        """Duration-filtered trips with their drop-off borough, stored: each drop-off is looked up once."""
+        return cut_lineage(self.label(self.timely), "labelled-trips")
+
+    @cached_property
+    def labelled_clean(self) -> DataFrame:
+        return tr.zero_coordinate_filter(self.labelled)
 
     @cached_property
-    def sequences(self) -> DataFrame:
-        return tr.next_trips(self.clean, self.rows_per_bucket)
+    def both_ends(self) -> DataFrame:
+        """Clean trips with the boroughs of both their ends."""
+        return self.label(self.labelled_clean, "pickup_x", "pickup_y", "pickup_borough")
 
     @cached_property
     def labelled_sequences(self) -> DataFrame:
-        labelled = self.label(self.sequences)
-        return cut_lineage(labelled, "sequences") if self.store_sequences else labelled
+        return tr.next_trips(self.labelled_clean, "borough")
 
     @cached_property
     def idle(self) -> DataFrame:
@@ -197,12 +202,9 @@ def register_trip_sql(spark: SparkSession, trips: DataFrame, view: str = "trips"
     The function is a SQL (not Python) function, so queries using it stay on the JVM.
     """
     trips.createOrReplaceTempView(view)
-    spark.sql("""
-        CREATE OR REPLACE TEMPORARY FUNCTION hours(pickup BIGINT, dropoff BIGINT)
-        RETURNS BIGINT
-        RETURN CAST(CASE WHEN dropoff - pickup >= 0 THEN FLOOR((dropoff - pickup) / 3600000)
-                         ELSE -FLOOR((pickup - dropoff) / 3600000) END AS BIGINT)
-    """)
+    hours = WHOLE_UNITS_SQL.format(earlier="pickup", later="dropoff", unit=tr.MS_PER_HOUR)
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION hours(pickup BIGINT, dropoff BIGINT) "
+              f"RETURNS BIGINT RETURN {hours}")
 
 
 def hours_sql_function(spark, tables_dir) -> DataFrame:
@@ -221,7 +223,7 @@ def zone_priority(spark, tables_dir, largest_first: bool = False) -> DataFrame:
 
 def zone_lookup(spark, tables_dir) -> DataFrame:
     """Duration-filtered trips with the borough of their drop-off point."""
-    return _job(spark, tables_dir).labelled
+    return _job(spark, tables_dir).labelled.drop("pickup_x", "pickup_y")
 
 
 def zone_counts(spark, tables_dir) -> DataFrame:
@@ -231,18 +233,37 @@ def zone_counts(spark, tables_dir) -> DataFrame:
 
 def zone_counts_clean(spark, tables_dir) -> DataFrame:
     """borough, count over clean trips, ascending by count then borough."""
-    job = _job(spark, tables_dir)
-    return _label_counts(job.label(job.clean)).orderBy("count", "borough")
+    return _label_counts(_job(spark, tables_dir).labelled_clean).orderBy("count", "borough")
 
 
 def zone_flow_counts(spark, tables_dir) -> DataFrame:
     """pickup_borough, dropoff_borough, trips over clean trips."""
-    job = _job(spark, tables_dir)
-    both = job.label(job.label(job.clean, "pickup_x", "pickup_y", "pickup_borough"),
-                     "dropoff_x", "dropoff_y", "dropoff_borough")
+    both = _job(spark, tables_dir).both_ends.withColumnRenamed("borough", "dropoff_borough")
     return both.groupBy("pickup_borough", "dropoff_borough").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def zone_hourly_balance(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Where free cabs gather and where they run short: drop-offs against pickups per borough and hour.
+
+    Unparseable rows are kept under ``out_dir``/quarantine.
+    """
+    job = _job(spark, tables_dir)
+    job.keep_quarantine(out_dir or _side_outputs_root(spark, "zone_hourly_balance"))
+    both = cut_lineage(job.both_ends.select("pickup_borough", "pickup_ms", "borough", "dropoff_ms"), "both-ends")
+    return tr.hourly_balance(both.select(F.col("pickup_borough").alias("borough"), F.col("pickup_ms").alias("time_ms")),
+                             both.select("borough", F.col("dropoff_ms").alias("time_ms")))
+
+
+def driver_utilization_report(spark, tables_dir, break_hours: float = 3, out_dir: str | None = None) -> DataFrame:
+    """Each driver's shifts, and how much of them was spent with passengers.
+
+    Unparseable rows are kept under ``out_dir``/quarantine.
+    """
+    job = _job(spark, tables_dir)
+    job.keep_quarantine(out_dir or _side_outputs_root(spark, "driver_utilization_report"))
+    return tr.driver_shifts(job.clean, break_hours)
+
+
 def point_geometries(spark, tables_dir) -> DataFrame:
     """Clean trips' drop-off points as Point geometries (SRID 4326, longitude first)."""
     return _job(spark, tables_dir).clean.select(
@@ -292,12 +313,12 @@ def trip_zone_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame
     ``out_dir`` (default: under the session's checkpoint folder), replacing
     earlier runs, and returns per-borough next-trip statistics.
     """
-    job = _job(spark, tables_dir, store_sequences=True)
+    job = _job(spark, tables_dir)
     out = out_dir or _side_outputs_root(spark, "trip_zone_report")
-    job.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    job.keep_quarantine(out)
     job.outcomes.write.mode("overwrite").parquet(f"{out}/parse_outcome_counts")
     _label_counts(job.labelled).write.mode("overwrite").parquet(f"{out}/zone_counts")
-    _label_counts(job.label(job.clean)).write.mode("overwrite").parquet(f"{out}/zone_counts_clean")
+    _label_counts(job.labelled_clean).write.mode("overwrite").parquet(f"{out}/zone_counts_clean")
     tr.floored_hours_histogram(job.next_durations).write.mode("overwrite").parquet(
         f"{out}/next_trip_hours_histogram")
     return job.next_stats
@@ -311,9 +332,9 @@ def idle_time_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame
     """
     job = _job(spark, tables_dir, largest_first=True)
     out = out_dir or _side_outputs_root(spark, "idle_time_report")
-    job.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    job.keep_quarantine(out)
     tr.hours_histogram(job.trips).write.mode("overwrite").parquet(f"{out}/trip_hours_histogram")
-    _label_counts(job.label(job.clean)).write.mode("overwrite").parquet(f"{out}/zone_counts_clean")
+    _label_counts(job.labelled_clean).write.mode("overwrite").parquet(f"{out}/zone_counts_clean")
     return job.idle_stats
 
 
