@@ -11,12 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.sources.xml_records import first_element_integer, well_formed_cause
+from tessera.sources.xml_records import first_element_integer, marked_texts, texts_of, well_formed_cause
 
-# Text of every DescriptorName element marked major, at any depth and in
-# document order; the second branch keeps empty elements so they give "".
-MAJOR_DESCRIPTOR_XPATH = ('//DescriptorName[@MajorTopicYN="Y"]/text() | '
-                          '//DescriptorName[@MajorTopicYN="Y"][not(node())]')
+MAJOR_DESCRIPTOR_TEXTS = '//DescriptorName[@MajorTopicYN="Y"]//text()'
 
 
 def screen_records(records: DataFrame) -> DataFrame:
@@ -25,22 +22,28 @@ def screen_records(records: DataFrame) -> DataFrame:
                   .withColumn("cause", well_formed_cause(F.col("xml")))
 
 
-def major_topics(screened: DataFrame) -> DataFrame:
-    """Baskets of the well-formed records: file_id, ordinal, pmid, topics.
+def with_baskets(screened: DataFrame) -> DataFrame:
+    """Records with their basket: file_id, ordinal, pmid, topics, cause, xml.
 
-    The XPath is evaluated only where the screen passed, so one malformed
-    record never stops the job.
+    ``topics`` holds the whole text of every major descriptor, nested markup
+    included, at any depth and in document order. A malformed record has no
+    topics but its cause, and is the only one to keep its xml; it is not
+    searched, so it never stops the job.
     """
-    good = screened.filter(F.col("cause").isNull())
-    topics = F.when(F.col("cause").isNull(), F.expr(
-        f"transform(xpath(xml, '{MAJOR_DESCRIPTOR_XPATH}'), t -> coalesce(t, ''))"))
-    return good.select("file_id", "ordinal", "pmid", topics.alias("topics"))
+    good = F.col("cause").isNull()
+    texts = marked_texts(F.col("xml"), ["DescriptorName"], MAJOR_DESCRIPTOR_TEXTS)
+    return screened.select("file_id", "ordinal", "pmid", F.when(good, texts_of(texts, "DescriptorName")).alias("topics"),
+                           "cause", F.when(~good, F.col("xml")).alias("xml"))
 
 
-def malformed_records(screened: DataFrame) -> DataFrame:
+def major_topics(parsed: DataFrame) -> DataFrame:
+    """Baskets of the well-formed records: file_id, ordinal, pmid, topics."""
+    return parsed.where("cause is null").select("file_id", "ordinal", "pmid", "topics")
+
+
+def malformed_records(parsed: DataFrame) -> DataFrame:
     """Quarantine of the records that are not well-formed XML."""
-    return screened.filter(F.col("cause").isNotNull()).select(
-        "file_id", "ordinal", "pmid", "cause", "xml")
+    return parsed.where("cause is not null").select("file_id", "ordinal", "pmid", "cause", "xml")
 
 
 def explode_topics(baskets: DataFrame) -> DataFrame:

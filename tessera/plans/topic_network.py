@@ -13,8 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import graph, topics
-from tessera.session import cut_lineage, scratch_path
+from tessera.operators import citations, graph, topics
+from tessera.session import cut_lineage, job_folder, scratch_path
 from tessera.sources.xml_records import first_element_integer, split_records
 from tessera.tables import read_table
 
@@ -51,26 +51,20 @@ class TopicNetwork:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        """Baskets and quarantined records, parsed once and checkpointed.
+        """Baskets and quarantined records, parsed once and stored.
 
         XML parsing is the costly step; every later stage reads this
-        materialised table (a few columns per record) instead.
+        table (a few columns per record) instead.
         """
-        good = topics.major_topics(self.screened).select(
-            "file_id", "ordinal", "pmid", "topics",
-            F.lit(None).cast("string").alias("cause"), F.lit(None).cast("string").alias("xml"))
-        bad = topics.malformed_records(self.screened).select(
-            "file_id", "ordinal", "pmid", F.lit(None).cast("array<string>").alias("topics"), "cause", "xml")
-        return cut_lineage(good.unionByName(bad))
+        return cut_lineage(topics.with_baskets(self.screened))
 
     @cached_property
     def baskets(self) -> DataFrame:
-        return self.parsed.filter(F.col("cause").isNull()).select("file_id", "ordinal", "pmid", "topics")
+        return topics.major_topics(self.parsed)
 
     @cached_property
     def malformed(self) -> DataFrame:
-        return self.parsed.filter(F.col("cause").isNotNull()).select(
-            "file_id", "ordinal", "pmid", "cause", "xml")
+        return topics.malformed_records(self.parsed)
 
     @cached_property
     def occurrences(self) -> DataFrame:
@@ -157,9 +151,25 @@ def xml_record_scan(spark, tables_dir) -> DataFrame:
     return _net(spark, tables_dir).records
 
 
-def major_topics(spark, tables_dir) -> DataFrame:
-    """Major descriptor names per well-formed record (malformed ones set apart)."""
-    return _net(spark, tables_dir).baskets
+def major_topics(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """Major descriptor names per well-formed record; malformed ones are kept under ``out_dir``/quarantine."""
+    net = _net(spark, tables_dir)
+    net.malformed.write.mode("overwrite").parquet(f"{out_dir or job_folder(spark, 'major_topics')}/quarantine")
+    return net.baskets
+
+
+def citation_catalogue(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """One typed row per article in its latest version, from base and update files.
+
+    Writes ``out_dir``/catalogue, and the records that are malformed or have no
+    pmid to ``out_dir``/quarantine with file_id, ordinal and cause; both replace
+    an earlier run's. Returns the written catalogue.
+    """
+    out = out_dir or job_folder(spark, "citation_catalogue")
+    articles = cut_lineage(citations.read_articles(_net(spark, tables_dir).screened), "articles")
+    topics.malformed_records(articles).write.mode("overwrite").parquet(f"{out}/quarantine")
+    citations.latest_versions(articles).write.mode("overwrite").parquet(f"{out}/catalogue")
+    return spark.read.parquet(f"{out}/catalogue")
 
 
 def malformed_records(spark, tables_dir) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tessera.functions.durations import WHOLE_UNITS_SQL
 from tessera.operators import geometry as geo
 from tessera.operators import trips as tr
-from tessera.session import checkpoint_root, cut_lineage, spread_small_input
+from tessera.session import cut_lineage, job_folder, spread_small_input
 from tessera.sources import geojson
 from tessera.tables import read_table
 
@@ -248,7 +248,7 @@ def zone_hourly_balance(spark, tables_dir, out_dir: str | None = None) -> DataFr
     Unparseable rows are kept under ``out_dir``/quarantine.
     """
     job = _job(spark, tables_dir)
-    job.keep_quarantine(out_dir or _side_outputs_root(spark, "zone_hourly_balance"))
+    job.keep_quarantine(out_dir or job_folder(spark, "zone_hourly_balance"))
     both = cut_lineage(job.both_ends.select("pickup_borough", "pickup_ms", "borough", "dropoff_ms"), "both-ends")
     return tr.hourly_balance(both.select(F.col("pickup_borough").alias("borough"), F.col("pickup_ms").alias("time_ms")),
                              both.select("borough", F.col("dropoff_ms").alias("time_ms")))
@@ -260,7 +260,7 @@ def driver_utilization_report(spark, tables_dir, break_hours: float = 3, out_dir
     Unparseable rows are kept under ``out_dir``/quarantine.
     """
     job = _job(spark, tables_dir)
-    job.keep_quarantine(out_dir or _side_outputs_root(spark, "driver_utilization_report"))
+    job.keep_quarantine(out_dir or job_folder(spark, "driver_utilization_report"))
     return tr.driver_shifts(job.clean, break_hours)
 
 
@@ -301,10 +301,6 @@ def idle_stats_by_zone(spark, tables_dir) -> DataFrame:
     return _job(spark, tables_dir).idle_stats
 
 
-def _side_outputs_root(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/tessera/{job}"
-
-
 def trip_zone_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     """The main trip job.
 
@@ -314,7 +310,7 @@ def trip_zone_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame
     earlier runs, and returns per-borough next-trip statistics.
     """
     job = _job(spark, tables_dir)
-    out = out_dir or _side_outputs_root(spark, "trip_zone_report")
+    out = out_dir or job_folder(spark, "trip_zone_report")
     job.keep_quarantine(out)
     job.outcomes.write.mode("overwrite").parquet(f"{out}/parse_outcome_counts")
     _label_counts(job.labelled).write.mode("overwrite").parquet(f"{out}/zone_counts")
@@ -331,7 +327,7 @@ def idle_time_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame
     counts after cleaning, written under ``out_dir``.
     """
     job = _job(spark, tables_dir, largest_first=True)
-    out = out_dir or _side_outputs_root(spark, "idle_time_report")
+    out = out_dir or job_folder(spark, "idle_time_report")
     job.keep_quarantine(out)
     tr.hours_histogram(job.trips).write.mode("overwrite").parquet(f"{out}/trip_hours_histogram")
     _label_counts(job.labelled_clean).write.mode("overwrite").parquet(f"{out}/zone_counts_clean")
@@ -357,7 +353,7 @@ def ingest_trips(raw: DataFrame, out_dir: str) -> DataFrame:
 def trip_ingest(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
     """Batch ingest of the trip rows; returns the typed table as written."""
     return ingest_trips(read_table(spark, tables_dir, "taxi_trips"),
-                        out_dir or _side_outputs_root(spark, "trip_ingest"))
+                        out_dir or job_folder(spark, "trip_ingest"))
 
 
 # ---------------------------------------------------------------------------

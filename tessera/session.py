@@ -53,6 +53,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """Where a job keeps its outputs when the caller names no folder: the same path in every run."""
+    return f"{checkpoint_root(spark)}/tessera/{job}"
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 

@@ -51,3 +51,31 @@ def well_formed_cause(xml: Column) -> Column:
     return F.when(xml.isNull(), F.lit("null record")).when(
         parsed.isNull() | parsed["_corrupt_record"].isNotNull(),
         F.lit("malformed XML: the record is not a well-formed element"))
+
+
+_ATTRIBUTES = r"""(\s(?:[^>"'/]|"[^"]*"|'[^']*'|/(?!>))*)?"""
+
+
+def marked_texts(xml: Column, elements: list[str], path: str) -> Column:
+    """Whole texts of chosen elements of a well-formed record, each as ``Element;text``, in document order.
+
+    ``path`` is an XPath that selects the text nodes wanted; those of one
+    element, nested markup and CDATA included, are joined. A mark that is unique
+    to the record stands in front of each of ``elements``, so one evaluation
+    gives them all and an empty element gives an empty text.
+    """
+    names = "|".join(map(re.escape, elements))
+    mark = F.concat(F.lit("#"), F.md5(xml))
+    # Text that touches CDATA would count as one node, of which only the first part is returned.
+    apart = F.regexp_replace(F.regexp_replace(xml, r"<!\[CDATA\[", "<_/>$0"), r"\]\]>", "$0<_/>")
+    opened = F.regexp_replace(apart, f"<({names}){_ATTRIBUTES}/>", "<$1$2></$1>")
+    marked = F.regexp_replace(opened, F.lit(f"<({names}){_ATTRIBUTES}>"), F.concat(F.lit("$0"), mark, F.lit("$1;")))
+    text = F.array_join(F.xpath(marked, F.lit(path)), "")
+    pieces = F.split(text, mark)
+    return F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+
+
+def texts_of(marked: Column, element: str) -> Column:
+    """The texts of ``element`` among the ``marked_texts``."""
+    start = element + ";"
+    return F.transform(F.filter(marked, lambda piece: piece.startswith(start)), lambda piece: F.substring(piece, len(start) + 1, 2**31 - 1))
