@@ -119,6 +119,10 @@ class TripJob:
         """Clean trips with the boroughs of both their ends."""
         return self.label(self.labelled_clean, "pickup_x", "pickup_y", "pickup_borough")
 
+    @cached_property
+    def sequences(self) -> DataFrame:
+        return tr.next_trips(self.clean)
+
     @cached_property
     def labelled_sequences(self) -> DataFrame:
         return tr.next_trips(self.labelled_clean, "borough")
