@@ -6,6 +6,8 @@ partitioned data) and scoring is a plain column transformation.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Tokenizer
@@ -13,6 +15,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 # Settings of the classifier: L2 penalty 0.01, 10 iterations, features
 # standardised, with intercept, tolerance 1e-6, threshold 0.5.
 LOGREG_DEFAULTS = {"maxIter": 10, "regParam": 0.01, "elasticNetParam": 0.0,
@@ -60,14 +64,45 @@ def score_vectors(model: LogisticRegressionModel, table: DataFrame, probability:
                          "prediction")
 
 
-def text_pipeline(**logreg_overrides) -> Pipeline:
-    """Tokenizer (lowercase, split at every whitespace character), 1,000 hashed
-    term counts and logistic regression, as one estimator."""
-    return Pipeline(stages=[
-        Tokenizer(inputCol="text", outputCol="words"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=TEXT_FEATURES),
-        logistic_regression(**logreg_overrides),
-    ])
+def text_features(num_features: int = TEXT_FEATURES) -> list:
+    """Tokenizer (lowercase, split at every whitespace character) and hashed term counts."""
+    return [Tokenizer(inputCol="text", outputCol="words"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=num_features)]
+
+
+def text_pipeline(num_features: int = TEXT_FEATURES, **logreg_overrides) -> Pipeline:
+    """Tokenizer, hashed term counts and logistic regression, as one estimator."""
+    return Pipeline(stages=[*text_features(num_features), logistic_regression(**logreg_overrides)])
+
+
+def compare_settings(texts: DataFrame, num_features: list[int], reg_params: list[float], folds: int = 3, seed: int = 17,
+                     at_once: int = 4) -> list[tuple[int, float, float | None]]:
+    """(num_features, reg_param, mean AUC) of the text classifier for every combination, by cross-validation.
+
+    Rows with the same id share a fold, the same one for all combinations. A
+    fold is left out where it or its training rows lack one of the labels; the
+    mean is None if none remains. ``at_once`` models are trained side by side.
+    """
+    fold = F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(folds)).cast("int")
+    labelled = training_texts(texts).select("text", "label", fold.alias("fold"))
+    counted = {(r["fold"], r["label"]): r["count"] for r in labelled.groupBy("fold", "label").count().collect()}
+    labels = {label for _, label in counted}
+    usable = [k for k in range(folds) if len(labels) == 2 and all(
+        (k, label) in counted and any((other, label) in counted for other in range(folds) if other != k) for label in labels)]
+
+    def auc(features: DataFrame, reg_param: float, k: int) -> float:
+        model = logistic_regression(regParam=reg_param).fit(features.where(F.col("fold") != k))
+        scored = model.transform(features.where(F.col("fold") == k))
+        return area_under_roc(scored.select(vector_to_array("probability")[1].alias("probability"), "label"))
+
+    compared = []
+    with ThreadPoolExecutor(at_once) as pool:
+        for size in num_features:
+            counts = PipelineModel(text_features(size)).transform(labelled)
+            stored = cut_lineage(counts.select("features", "label", "fold"), "text-features")
+            areas = {c: [pool.submit(auc, stored, c, k) for k in usable] for c in reg_params}
+            compared += [(size, c, sum(a.result() for a in areas[c]) / len(usable) if usable else None) for c in reg_params]
+    return compared
 
 
 def training_texts(texts: DataFrame) -> DataFrame:

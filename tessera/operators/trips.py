@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.durations import whole_units_between
 from tessera.functions.parsing import decimal_number, lenient_epoch_millis
+from tessera.operators.nearest import nearest_places
 from tessera.operators.ordering import sorted_ranges, with_next, with_running
 from tessera.session import cut_lineage
 from tessera.tables import require_columns
@@ -198,6 +199,21 @@ def hourly_balance(pickups: DataFrame, dropoffs: DataFrame) -> DataFrame:
         "borough", (F.col("hour") * MS_PER_HOUR).alias("hour_ms"), "pickups", "dropoffs", "balance", "running_balance")
 
 
+def stop_usage(dropoffs: DataFrame, stops: DataFrame) -> DataFrame:
+    """Every stop with the drop-offs nearest to it: stop_id, trips, avg_distance, max_distance.
+
+    ``dropoffs`` has x and y, ``stops`` also stop_id. Drop-offs at the same
+    place are matched once and counted each. Unused stops have 0 trips and no
+    distances; of several stops at one place, only that with the smallest id is used.
+    """
+    places = cut_lineage(dropoffs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("trips")), "drop-off-places")
+    nearest = nearest_places(places, stops, "stop_id")
+    used = places.join(nearest, ["x", "y"]).groupBy("stop_id").agg(
+        F.sum("trips").alias("trips"), (F.sum(F.col("distance") * F.col("trips")) / F.sum("trips")).alias("avg_distance"),
+        F.max("distance").alias("max_distance"))
+    return stops.select("stop_id").join(used, "stop_id", "left").fillna(0, ["trips"])
+
+
 def idle_gaps(sequences: DataFrame) -> DataFrame:
     """Seconds between a drop-off and the driver's next pickup, truncated toward zero."""
     return sequences.withColumn("seconds", whole_units_between("dropoff_ms", "next_pickup_ms", 1000))

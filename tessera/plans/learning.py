@@ -166,6 +166,23 @@ def text_classifier_training(spark, tables_dir, path: str | None = None) -> Data
     return models.score_texts(saved, unlabelled)
 
 
+def text_model_selection(spark, tables_dir, num_features=(100, 1000), reg_params=(0.01, 0.1), folds: int = 3, seed: int = 17,
+                         path: str | None = None) -> DataFrame:
+    """Compare settings of the text classifier, then fit the best on all labelled texts and save it, overwriting.
+
+    One row per combination: num_features, reg_param, mean_auc over the folds
+    (null where it is undefined), and best, true on one row: the highest
+    mean_auc, the first combination among equals.
+    """
+    texts = _texts(spark, tables_dir)
+    compared = models.compare_settings(texts, list(num_features), list(reg_params), folds, seed)
+    best = max(compared, key=lambda row: -1.0 if row[2] is None else row[2])
+    model = models.text_pipeline(best[0], regParam=best[1]).fit(models.training_texts(texts))
+    models.save_model(model, path or _model_dir(spark, "best_text_classifier"))
+    return spark.createDataFrame([(*row, row is best) for row in compared],
+                                 "num_features INT, reg_param DOUBLE, mean_auc DOUBLE, best BOOLEAN")
+
+
 # SQL (DuckDB dialect) stating independently the dense vector table over a view
 # ``feature_vectors``: stored values for dense vectors, zeros elsewhere for sparse ones.
 VECTOR_TABLE_SQL = """

@@ -268,6 +268,22 @@ def driver_utilization_report(spark, tables_dir, break_hours: float = 3, out_dir
     return tr.driver_shifts(job.clean, break_hours)
 
 
+def stop_usage_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """How many clean trips end nearest to each mapped stop, and how far away.
+
+    Unparseable trip rows and geometries are kept under ``out_dir``.
+    """
+    out = out_dir or job_folder(spark, "stop_usage_report")
+    job = _job(spark, tables_dir)
+    job.keep_quarantine(out)
+    loaded = cut_lineage(geojson.load_geometries(read_table(spark, tables_dir, "shapes").where("layer = 'stop'")), "stops")
+    loaded.where("cause <> 'collection'").select("shape_id", "cause").write.mode("overwrite").parquet(f"{out}/geometry_quarantine")
+    position = F.col("parts")[0][0][0]
+    stops = loaded.where("cause is null and type = 'Point'").select(
+        F.col("shape_id").alias("stop_id"), position[0].alias("x"), position[1].alias("y"))
+    return tr.stop_usage(job.clean.select(F.col("dropoff_x").alias("x"), F.col("dropoff_y").alias("y")), stops)
+
+
 def point_geometries(spark, tables_dir) -> DataFrame:
     """Clean trips' drop-off points as Point geometries (SRID 4326, longitude first)."""
     return _job(spark, tables_dir).clean.select(
