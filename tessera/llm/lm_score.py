@@ -122,27 +122,31 @@ def document_trigrams(encoded: DataFrame) -> DataFrame:
     return encoded.select("row", "ids").mapInArrow(count, "row long, code long, n int")
 
 
-def _sums(encoded: DataFrame, differences: DataFrame) -> DataFrame:
-    """(row, n_known, total): each text's tokens whose trigram is in ``differences``, and the sum over them."""
-    joined = document_trigrams(encoded).join(differences.hint("merge"), "code")
-    return joined.groupBy("row").agg(F.sum("n").alias("n_known"), F.sum(F.col("n") * F.col("difference")).alias("total"))
-
-
 def score(encoded: DataFrame, counts: DataFrame, vocabulary: int, into: str = "score") -> DataFrame:
     """The documents' columns without the text, and the struct ``into``: n_tokens and the mean loss difference per token.
 
-    Null and empty texts have 0 of both. The documents may be others than those counted.
+    Null and empty texts have 0 of both. A column that is already named
+    ``into`` is replaced. Documents that were counted themselves look more
+    familiar than others: score them with the counts of others, as
+    ``score_by_halves`` does.
     """
-    n_tokens = (F.length("ids") / 4).cast("long")
-    rows = encoded.select("row", "doc", n_tokens.alias("n_tokens"))
-    sums = cut_lineage(_sums(encoded, loss_differences(counts, counts, vocabulary)), "loss-sums")
-    partly = rows.join(sums.hint("merge"), "row", "left").where(F.coalesce("n_known", F.lit(0)) < F.col("n_tokens")).select("row")
-    if not partly.isEmpty():  # texts with trigrams that were never counted
-        partly = cut_lineage(partly, "texts-with-new-trigrams")
-        others = encoded.join(partly.hint("merge"), "row", "left_semi")
-        codes = document_trigrams(others).select("code").distinct()
-        sums = sums.join(partly.hint("merge"), "row", "left_anti").unionByName(
-            _sums(others, loss_differences(codes, counts, vocabulary)))
+    rows = encoded.select("row", "doc", (F.length("ids") / 4).cast("long").alias("n_tokens"))
+    codes = document_trigrams(encoded).select("code").distinct()
+    differences = loss_differences(codes, counts, vocabulary)
+    joined = document_trigrams(encoded).join(differences.hint("merge"), "code")
+    sums = joined.groupBy("row").agg(F.sum(F.col("n") * F.col("difference")).alias("total"))
     mean = F.coalesce(F.col("total") / F.col("n_tokens"), F.lit(0.0))
-    return rows.join(sums.hint("merge"), "row", "left").select(
-        "doc.*", F.struct("n_tokens", mean.alias("difference")).alias(into))
+    kept = [F.col("doc")[c].alias(c) for c in encoded.schema["doc"].dataType.names if c.lower() != into.lower()]
+    return rows.join(sums.hint("merge"), "row", "left").select(*kept, F.struct("n_tokens", mean.alias("difference")).alias(into))
+
+
+def score_by_halves(encoded: DataFrame, target: Column, key: Column, vocabulary: int, into: str = "score") -> DataFrame:
+    """``score`` of every document by models that learned from the other half of them, never from the document itself.
+
+    A hash of ``key`` decides on the half, so documents with the same key stay
+    together. ``target`` tells the target documents; null counts as no.
+    """
+    half = F.pmod(F.xxhash64(key), F.lit(2))
+    scored = [score(encoded.where(half == own), count_trigrams(encoded.where(half != own), target), vocabulary, into)
+              for own in (0, 1)]
+    return scored[0].unionByName(scored[1])

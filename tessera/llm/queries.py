@@ -82,8 +82,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("target"))
     # Labels grow with the documents: the join is planned alike at every size, and never broadcasts them.
     encoded = lm_score.encode(docs.join(good.hint("merge"), "doc_id", "left"), default_tokenizer())
-    counts = lm_score.count_trigrams(encoded, F.col("doc.target"))
-    scored = lm_score.score(encoded, counts, lm_score.vocabulary_size(default_tokenizer()))
+    scored = lm_score.score_by_halves(encoded, F.col("doc.target"), F.col("doc.doc_id"),
+                                      lm_score.vocabulary_size(default_tokenizer()))
     return scored.select("doc_id", "score.n_tokens", F.col("score.difference").alias("score"))
 
 

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from helpers import words
 from pyspark.sql import functions as F
 
 from tessera.llm import lm_score, queries
@@ -68,14 +69,39 @@ def test_words_in_senseless_order_score_lower(spark, size):
     assert min(good) > max(bad) + 0.3
 
 
+def share_ranked_right(scores, labels):
+    """The share of pairs of a chosen and another document in which the chosen one scores higher."""
+    chosen, others = ([scores[k] for k, label in labels.items() if label == own] for own in (1, 0))
+    return np.mean([[c > o for c in chosen] for o in others])
+
+
 def test_scores_tell_good_documents_from_bad_ones(spark, small_dir):
     labels = {r["doc_id"]: r["quality"] for r in spark.read.parquet(f"{small_dir}/labels.parquet").collect()}
     scores = {r["doc_id"]: r["score"] for r in queries.language_model_scores(spark, small_dir).collect()}
-    good, bad = ([scores[k] for k, q in labels.items() if q == own] for own in (1, 0))
-    assert np.mean([[g > b for g in good] for b in bad]) > 0.7
+    assert share_ranked_right(scores, labels) > 0.7
     assert len(scores) == spark.read.parquet(f"{small_dir}/documents.parquet").count()
 
 
+def test_a_random_target_tells_nothing(spark, size):
+    """Documents don't score higher for having been a target themselves."""
+    rng = random.Random(12)
+    rows = [(k, words(rng, 60), rng.random() < 0.3) for k in range(400)]
+    encoded = lm_score.encode(spark.createDataFrame(rows, SCHEMA), default_tokenizer())
+    scored = lm_score.score_by_halves(encoded, F.col("doc.target"), F.col("doc.doc_id"), size).collect()
+    share = share_ranked_right({r["doc_id"]: r["score"]["difference"] for r in scored}, {k: int(own) for k, _, own in rows})
+    assert len(scored) == len(rows) and 0.42 < share < 0.58
+
+
+def test_odd_documents(spark, odd_docs, size):
+    """One row for each document, whatever it holds; a column named like the result is replaced."""
+    docs = odd_docs.withColumnRenamed("leaks", "score")
+    encoded = lm_score.encode(docs, default_tokenizer())
+    scored = lm_score.score_by_halves(encoded, F.col("doc.score") == 1, F.col("doc.doc_id"), size)
+    assert scored.columns == ["doc_id", "lang", "source", "score"]
+    rows = scored.collect()
+    assert len(rows) == docs.count() and all(r["score"]["difference"] == 0 for r in rows if not r["score"]["n_tokens"])
+
+
 def test_empty_tables(spark, no_docs, size):
     encoded = lm_score.encode(no_docs, default_tokenizer())
     counts = lm_score.count_trigrams(encoded, F.col("doc.leaks"))
