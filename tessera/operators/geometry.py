@@ -81,12 +81,18 @@ def vertex_count(parts: Column) -> Column:
 
 
 def ring_area(ring: Column) -> Column:
-    """Absolute shoelace area of a ring (closing position included or not)."""
+    """Absolute shoelace area of a ring (closing position included or not).
+
+    Positions count from the ring's first one: products of whole coordinates
+    would lose the digits that a small ring's area is made of.
+    """
     n = F.size(ring)
-    twice = F.aggregate(
-        F.sequence(F.lit(0), n - 1), F.lit(0.0),
-        lambda acc, i: acc + ring[i][0] * F.element_at(ring, (i + 1) % n + 1)[1]
-        - F.element_at(ring, (i + 1) % n + 1)[0] * ring[i][1])
+
+    def cross(i):
+        here, there = ring[i], F.element_at(ring, (i + 1) % n + 1)
+        return ((here[0] - ring[0][0]) * (there[1] - ring[0][1])) - ((there[0] - ring[0][0]) * (here[1] - ring[0][1]))
+
+    twice = F.aggregate(F.sequence(F.lit(0), n - 1), F.lit(0.0), lambda acc, i: acc + cross(i))
     return F.when(n > 0, F.abs(twice) / 2.0).otherwise(F.lit(0.0))
 
 

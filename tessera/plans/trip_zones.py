@@ -360,14 +360,11 @@ def ingest_trips(raw: DataFrame, out_dir: str) -> DataFrame:
     Both tables are replaced on every run. Returns the written typed table
     read back; good and bad counts go to ``out_dir/outcomes``.
     """
-    parsed = tr.with_parsed(raw)
-    tr.good_trips(parsed).write.mode("overwrite").parquet(f"{out_dir}/trips")
-    tr.quarantined_trips(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    spark = raw.sparkSession
-    (spark.read.parquet(f"{out_dir}/trips").select(F.lit(True).alias("good"))
-     .unionByName(spark.read.parquet(f"{out_dir}/quarantine").select(F.lit(False).alias("good")))
-     .groupBy("good").count().write.mode("overwrite").parquet(f"{out_dir}/outcomes"))
-    return spark.read.parquet(f"{out_dir}/trips")
+    parsed = TripJob(raw).parsed
+    outputs = {"trips": tr.good_trips(parsed), "quarantine": tr.quarantined_trips(parsed), "outcomes": tr.outcome_counts(parsed)}
+    for name, output in outputs.items():
+        output.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return raw.sparkSession.read.parquet(f"{out_dir}/trips")
 
 
 def trip_ingest(spark, tables_dir, out_dir: str | None = None) -> DataFrame:

@@ -90,12 +90,20 @@ def load_geometries(shapes: DataFrame, id_col: str = "shape_id", text: str = "ge
                          t.alias("type"), parts.alias("parts"), cause.alias("cause"), v.alias("v"))
 
 
+# A number outside strings, and all that stands between it and the number before.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][0-9.eE+-]*)'
+
+
 def collection_members(shapes: DataFrame, id_col: str = "shape_id", text: str = "geometry") -> DataFrame:
-    """One row per member of each GeometryCollection: shape_id, pos, type, geometry (JSON text)."""
-    v = geo.parse_geojson(F.col(text))
-    members = F.try_variant_get(v, "$.geometries", "array<variant>")
-    coll = shapes.filter(geo.geometry_type(v) == "GeometryCollection").select(
-        F.col(id_col).alias("shape_id"), F.posexplode(members).alias("pos", "m"))
-    return coll.select("shape_id", F.col("pos").cast("int").alias("pos"),
-                       F.try_variant_get("m", "$.type", "string").alias("type"),
-                       F.to_json("m").alias("geometry"))
+    """One row per member of each GeometryCollection: shape_id, pos, type, geometry.
+
+    ``geometry`` is the member's JSON text without the white space between its
+    parts; numbers stay as they were written.
+    """
+    collections = shapes.filter(geo.geometry_type(geo.parse_geojson(F.col(text))) == "GeometryCollection")
+    # Spark rewrites numbers when it takes JSON apart, but not texts: numbers go through as marked texts.
+    marked = F.regexp_replace(text, _NEXT_NUMBER, '$1"<number>$2"')
+    members = F.from_json(marked, "geometries array<string>")["geometries"]
+    coll = collections.select(F.col(id_col).alias("shape_id"), F.posexplode(members).alias("pos", "member"))
+    return coll.select("shape_id", F.col("pos").cast("int").alias("pos"), F.get_json_object("member", "$.type").alias("type"),
+                       F.regexp_replace("member", '"<number>([0-9.eE+-]+)"', "$1").alias("geometry"))

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tessera.operators import topics as tp
 from tessera.operators import trips as tr
 from tessera.plans.topic_network import TopicNetwork
+from tessera.session import cut_lineage
 
 
 def _stream(spark: SparkSession, source: str, max_files: int) -> DataFrame:
@@ -22,50 +24,57 @@ def _stream(spark: SparkSession, source: str, max_files: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source)
 
 
-def ingest_trip_stream(spark: SparkSession, source: str, out_dir: str, max_files: int = 64,
-                       available_now: bool = True) -> DataFrame:
-    """Append parsed trips to ``out_dir/trips`` and bad rows to ``out_dir/quarantine``.
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a query; with ``available_now``, wait until it has processed what has arrived."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    if available_now:
+        query.awaitTermination()
+    return query
+
+
+def _in_batches(outputs: dict[str, DataFrame], out_dir: str, batch_id: int) -> None:
+    """Write each output of a batch to a folder of its own, replacing it if the batch is replayed."""
+    for name, output in outputs.items():
+        output.write.mode("overwrite").parquet(f"{out_dir}/{name}/batch={batch_id}")
 
-    Two streaming queries over the same source, each writing through Spark's
-    file sink, whose commit log makes every micro-batch land exactly once.
-    With ``available_now`` the queries process what has arrived and stop;
-    the written typed table is returned.
+
+def start_trip_ingest(spark: SparkSession, source: str, out_dir: str, max_files: int = 64, available_now: bool = False) -> StreamingQuery:
+    """Add parsed trips to ``out_dir/trips`` and bad rows to ``out_dir/quarantine`` as files arrive.
+
+    Each micro-batch is parsed once and has its own folder in both outputs.
+    Returns the query: running, or ended if ``available_now``.
     """
-    parsed = tr.with_parsed(_stream(spark, source, max_files))
-    outputs = {"trips": tr.good_trips(parsed), "quarantine": tr.quarantined_trips(parsed)}
-    running = []
-    for name, df in outputs.items():
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        running.append(writer.start(f"{out_dir}/{name}"))
-    if available_now:
-        for q in running:
-            q.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/trips")
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = cut_lineage(tr.compact_parsed(tr.with_parsed(batch)), "parsed-batch")
+        _in_batches({"trips": tr.good_trips(parsed), "quarantine": tr.quarantined_trips(parsed)}, out_dir, batch_id)
 
+    return _start(_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/trips", available_now)
 
-def topic_count_stream(spark: SparkSession, source: str, out_dir: str, max_files: int = 16,
-                       available_now: bool = True) -> DataFrame:
-    """Keep running major-topic counts of arriving citation files under ``out_dir``.
 
-    Each micro-batch writes its own topic counts to ``partials/batch=<id>``
-    and its malformed records to ``quarantine/batch=<id>``, replacing that
-    batch's folder if it is replayed; the running table is the sum of the
-    partials, returned as topic, cnt.
+def ingest_trip_stream(spark: SparkSession, source: str, out_dir: str, max_files: int = 64) -> DataFrame:
+    """Ingest the trip files that have arrived since the last run; returns all typed trips so far."""
+    start_trip_ingest(spark, source, out_dir, max_files, available_now=True)
+    return spark.read.parquet(f"{out_dir}/trips").select(*tr.TRIP_COLUMNS)
+
+
+def start_topic_counts(spark: SparkSession, source: str, out_dir: str, max_files: int = 16, available_now: bool = False) -> StreamingQuery:
+    """Keep major-topic counts of arriving citation files under ``out_dir``.
+
+    Each micro-batch has its own folder with its topic counts in ``partials``
+    and its malformed records in ``quarantine``; ``running_topic_counts`` sums
+    the counts. Returns the query: running, or ended if ``available_now``.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         net = TopicNetwork(batch)
-        counts = tp.topic_counts(net.occurrences)
-        counts.write.mode("overwrite").parquet(f"{out_dir}/partials/batch={batch_id}")
-        net.malformed.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={batch_id}")
-
-    writer = (_stream(spark, source, max_files).writeStream.foreachBatch(write_batch)
-              .option("checkpointLocation", f"{out_dir}/_checkpoints/topic_counts"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
+        _in_batches({"partials": tp.topic_counts(net.occurrences), "quarantine": net.malformed}, out_dir, batch_id)
+
+    return _start(_stream(spark, source, max_files).writeStream.foreachBatch(write_batch), f"{out_dir}/_checkpoints/topic_counts", available_now)
+
+
+def topic_count_stream(spark: SparkSession, source: str, out_dir: str, max_files: int = 16) -> DataFrame:
+    """Count the citation files that have arrived since the last run; returns all counts so far."""
+    start_topic_counts(spark, source, out_dir, max_files, available_now=True)
     return running_topic_counts(spark, out_dir)
 
 
