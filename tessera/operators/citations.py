@@ -61,3 +61,24 @@ def latest_versions(articles: DataFrame) -> DataFrame:
     fields = ["version", "title", "journal", "created", "authors", "topics"]
     newest = F.max_by(F.struct(*fields), F.struct("version", "file_id", "ordinal")).alias("newest")
     return articles.where("cause is null").groupBy("pmid").agg(newest).select("pmid", "newest.*")
+
+
+def topic_trends(catalogue: DataFrame) -> DataFrame:
+    """How each topic's share of the articles changes over the years.
+
+    One row per topic: topic, articles, first_year, last_year, peak_year (its
+    highest share, the earliest among equals) and slope, the least-squares slope
+    of share against year over all years with articles, null if there is only
+    one. Articles without a date are left out; repeats within one count once.
+    """
+    dated = catalogue.where("created is not null").select(F.year("created").alias("year"), F.array_distinct("topics").alias("topics"))
+    years = dated.groupBy("year").agg(F.count(F.lit(1)).alias("all_articles"))
+    found = dated.select("year", F.explode("topics").alias("topic")).groupBy("topic", "year").agg(F.count(F.lit(1)).alias("n"))
+    # The line through all years: those without the topic have share 0 and add nothing to the sum.
+    spread = years.agg(F.avg("year").alias("mean"), (F.var_pop("year") * F.count(F.lit(1))).alias("squares"))
+    shares = found.join(F.broadcast(years), "year").crossJoin(F.broadcast(spread)).withColumn(  # one row a year, and one row
+        "share", F.col("n") / F.col("all_articles"))
+    slope = F.try_divide(F.sum((F.col("year") - F.col("mean")) * F.col("share")), F.first("squares"))
+    return shares.groupBy("topic").agg(
+        F.sum("n").alias("articles"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.max_by("year", F.struct("share", -F.col("year"))).alias("peak_year"), slope.alias("slope"))

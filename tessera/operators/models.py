@@ -116,6 +116,27 @@ def score_texts(model: PipelineModel, texts: DataFrame, keep=("id",)) -> DataFra
     return scored.select(*keep, vector_to_array("probability")[1].alias("probability"), "prediction")
 
 
+def explain_scores(model: PipelineModel, texts: DataFrame) -> DataFrame:
+    """How much each word of a text moved its probability under the text classifier.
+
+    One row per text and different word: id, word, count, contribution (count
+    times the word's weight), base (the model's intercept) and the text's
+    probability = 1 / (1 + exp(-(base + sum of contributions))). Rows with the
+    same id count once; a text without words has no row.
+    """
+    tokenizer, term_counts, classifier = model.stages
+    scored = cut_lineage(model.transform(texts.dropDuplicates(["id"])).select(
+        "id", "words", vector_to_array("probability")[1].alias("probability")), "scored-texts")
+    counted = scored.select("id", "probability", F.explode("words").alias("word")).groupBy("id", "probability", "word").count()
+    # A text of a single word scores the intercept plus that word's weight.
+    alone = scored.select(F.explode("words").alias("word")).distinct().withColumn("words", F.array("word"))
+    margin = vector_to_array(classifier.getRawPredictionCol())[1]
+    weights = classifier.transform(term_counts.transform(alone)).select("word", (margin - classifier.intercept).alias("weight"))
+    return counted.join(weights, "word").select(
+        "id", "word", "count", (F.col("count") * F.col("weight")).alias("contribution"),
+        F.lit(float(classifier.intercept)).alias("base"), "probability")
+
+
 def save_model(model, path: str) -> None:
     """Save a fitted or unfitted pipeline, replacing what is at ``path``."""
     model.write().overwrite().save(path)

@@ -166,6 +166,12 @@ def text_classifier_training(spark, tables_dir, path: str | None = None) -> Data
     return models.score_texts(saved, unlabelled)
 
 
+def text_score_explanation(spark, tables_dir) -> DataFrame:
+    """Each word's part in the probability of every unlabelled text, under the text classifier."""
+    model, texts = _fit_text(spark, tables_dir)
+    return models.explain_scores(model, texts.filter(F.col("text").isNotNull() & F.col("label").isNull()))
+
+
 def text_model_selection(spark, tables_dir, num_features=(100, 1000), reg_params=(0.01, 0.1), folds: int = 3, seed: int = 17,
                          path: str | None = None) -> DataFrame:
     """Compare settings of the text classifier, then fit the best on all labelled texts and save it, overwriting.

@@ -172,6 +172,14 @@ def citation_catalogue(spark, tables_dir, out_dir: str | None = None) -> DataFra
     return spark.read.parquet(f"{out}/catalogue")
 
 
+def topic_trend_report(spark, tables_dir, out_dir: str | None = None) -> DataFrame:
+    """How each major topic's share of the literature rises or falls over the years.
+
+    Writes the article catalogue and its quarantine to ``out_dir`` on the way.
+    """
+    return citations.topic_trends(citation_catalogue(spark, tables_dir, out_dir or job_folder(spark, "topic_trend_report")))
+
+
 def malformed_records(spark, tables_dir) -> DataFrame:
     """The quarantined records: file_id, ordinal, pmid, cause, xml."""
     return _net(spark, tables_dir).malformed

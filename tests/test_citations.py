@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 
-from tessera.operators import topics
+import numpy as np
+
+from tessera.operators import citations, topics
 from tessera.plans import topic_network
 from tessera.sources.xml_records import split_records
 
@@ -78,3 +80,17 @@ def test_pairs_and_counts_of_baskets(spark):
     together = topics.cooccurrence_counts(pairs)
     assert [tuple(r) for r in topics.top_pairs(together).collect()] == [(1, "a", "b", 2), (2, "a", "a", 1)]
     assert tuple(topics.corpus_summary(baskets, baskets.limit(0), counts, together).first()) == (4, 0, 3, 2)
+
+
+def test_trends_match_a_fitted_line(spark):
+    """Shares by year, with years in which a topic is missing; against numpy's fit."""
+    day = datetime.date
+    rows = [(day(2000, 1, 1), ["a", "b", "a"]), (day(2000, 5, 1), ["a"]), (day(2001, 1, 1), ["a", "c"]), (day(2005, 1, 1), ["b", "a"]),
+            (day(2005, 2, 1), ["a"]), (day(2005, 3, 1), ["a", "b"]), (day(2006, 1, 1), ["a"]), (None, ["lost"]), (day(2006, 1, 1), ["a"])]
+    found = {r["topic"]: tuple(r)[1:] for r in citations.topic_trends(spark.createDataFrame(rows, "created date, topics array<string>")).collect()}
+    years = [2000, 2001, 2005, 2006]
+    shares = {"a": [1, 1, 1, 1], "b": [1 / 2, 0, 2 / 3, 0], "c": [0, 1, 0, 0]}
+    assert {t: r[:4] for t, r in found.items()} == {"a": (8, 2000, 2006, 2000), "b": (3, 2000, 2005, 2005), "c": (1, 2001, 2001, 2001)}
+    assert all(abs(found[t][4] - np.polyfit(years, share, 1)[0]) < 1e-12 for t, share in shares.items())
+    single = citations.topic_trends(spark.createDataFrame(rows[:2], "created date, topics array<string>")).collect()
+    assert {r["slope"] for r in single} == {None}
