@@ -29,9 +29,9 @@ def _cell(value: str, origin: float, size: float) -> Column:
     return F.floor(F.greatest(F.least(steps, F.lit(float(_FAR_CELL))), F.lit(-float(_FAR_CELL))))
 
 
-def _parent(levels: int = 1) -> list[Column]:
-    """The cell that holds this one, ``levels`` up; each is four times as wide and high as the one below."""
-    return [F.shiftright(c, 2 * levels).alias(f"up_{c}") for c in ("cx", "cy")]
+def _parent() -> list[Column]:
+    """The cell that holds this one, four times as wide and high."""
+    return [F.shiftright(c, 2).alias(f"up_{c}") for c in ("cx", "cy")]
 
 
 def _nearest_boxes(around: DataFrame, boxes: list[DataFrame]) -> DataFrame:
