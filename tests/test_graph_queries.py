@@ -12,6 +12,7 @@ import pytest
 
 from tessera.operators import graph
 from tessera.plans import topic_network as tn
+from tessera.session import cut_lineage
 
 THRESHOLD = 19.5
 
@@ -198,6 +199,25 @@ def test_sample_of_vertices(spark):
     assert first != {r[0] for r in rows(graph.sample_vertices(vertices, 0.02, 1))}
 
 
+def complete_graph(spark, n):
+    vertices = spark.range(n).selectExpr("id", "string(id) AS topic")
+    return vertices, vertices.selectExpr("id AS src").crossJoin(vertices.selectExpr("id AS dst")).where("src < dst")
+
+
+def test_sources_share_the_stored_frontiers(spark, monkeypatch):
+    stored = []
+
+    def counted(df, name="stage"):
+        kept = cut_lineage(df, name)
+        stored.append(kept.count() if "nbr" not in kept.columns else 0)
+        return kept
+
+    monkeypatch.setattr(graph, "cut_lineage", counted)
+    paths = graph.shortest_paths(*complete_graph(spark, 70))
+    assert Counter(r.dist for r in paths.collect()) == {0: 70, 1: 70 * 69}
+    assert sum(stored) < 70 * 69 / 10
+
+
 def test_report_and_its_side_outputs(spark, tables, plain, tmp_path):
     labels, pruned, degrees = plain.components(plain.edges), plain.components(plain.pruned), list(plain.degrees(plain.edges).values())
     clustering = plain.clustering()
