@@ -199,6 +199,10 @@ def test_sample_of_vertices(spark):
     assert first != {r[0] for r in rows(graph.sample_vertices(vertices, 0.02, 1))}
 
 
+def optimized_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 def complete_graph(spark, n):
     vertices = spark.range(n).selectExpr("id", "string(id) AS topic")
     return vertices, vertices.selectExpr("id AS src").crossJoin(vertices.selectExpr("id AS dst")).where("src < dst")
@@ -218,6 +222,14 @@ def test_sources_share_the_stored_frontiers(spark, monkeypatch):
     assert sum(stored) < 70 * 69 / 10
 
 
+def test_pairs_of_two_sources_count_once_without_comparing_all_rows(spark):
+    vertices, edges = complete_graph(spark, 9)
+    pairs = graph.path_pairs(graph.shortest_paths(vertices.where("id IN (2, 5)"), edges))
+    assert sorted(tuple(r) for r in pairs.collect()) == sorted(
+        [(2, 2, 0), (5, 5, 0), (2, 5, 1)] + [(min(s, v), max(s, v), 1) for s in (2, 5) for v in range(9) if v not in (2, 5)])
+    assert "Aggregate [a#" not in optimized_plan(pairs)
+
+
 def test_report_and_its_side_outputs(spark, tables, plain, tmp_path):
     labels, pruned, degrees = plain.components(plain.edges), plain.components(plain.pruned), list(plain.degrees(plain.edges).values())
     clustering = plain.clustering()
