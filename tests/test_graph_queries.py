@@ -230,6 +230,10 @@ def test_pairs_of_two_sources_count_once_without_comparing_all_rows(spark):
     assert "Aggregate [a#" not in optimized_plan(pairs)
 
 
+def test_pair_counts_are_computed_once(spark, tables):
+    assert "Aggregate" not in optimized_plan(tn.TopicNetwork.from_tables(spark, tables).cooccurrences)
+
+
 def test_report_and_its_side_outputs(spark, tables, plain, tmp_path):
     labels, pruned, degrees = plain.components(plain.edges), plain.components(plain.pruned), list(plain.degrees(plain.edges).values())
     clustering = plain.clustering()
