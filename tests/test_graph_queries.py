@@ -230,6 +230,16 @@ def test_pairs_of_two_sources_count_once_without_comparing_all_rows(spark):
     assert "Aggregate [a#" not in optimized_plan(pairs)
 
 
+def test_path_lengths_are_counted_without_listing_the_pairs(spark):
+    vertices, edges = complete_graph(spark, 70)
+    edges = edges.where("dst < 69 OR src = 0")  # the last vertex hangs on the first alone
+    packed = graph.path_pairs(graph.shortest_paths(vertices, edges, packed=True))
+    listed = graph.path_pairs(graph.shortest_paths(vertices, edges))
+    expected = [(0, 70), (1, 69 * 68 // 2 + 1), (2, 68)]
+    assert [[tuple(r) for r in graph.path_length_histogram(pairs).collect()] for pairs in (packed, listed)] == [expected] * 2
+    assert packed.count() < listed.count() / 5
+
+
 def test_pair_counts_are_computed_once(spark, tables):
     assert "Aggregate" not in optimized_plan(tn.TopicNetwork.from_tables(spark, tables).cooccurrences)
 
