@@ -26,7 +26,9 @@ MAGIC = b"TIDS"
 BLOCK_IDS = 1 << 20
 NULL_DOC = np.iinfo(np.int64).min
 #: For each control byte, the lengths of its four ranks.
-LENGTHS = ((np.arange(256)[:, None] >> np.arange(0, 8, 2)) & 3).astype(np.int64) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.arange(0, 8, 2)) & 3).astype(np.uint8) + np.uint8(1)
+#: Which of its four bytes a rank of each length takes, as one number that is read as four booleans.
+TAKEN = np.array([0, 0x01, 0x0101, 0x010101, 0x01010101], "<u4")
 
 
 # ---------------------------------------------------------------- code
@@ -38,8 +40,8 @@ def encode_ranks(ranks: np.ndarray, counts: np.ndarray) -> list[tuple[bytes, byt
     quads = -(-counts // 4)
     control = np.zeros(int(quads.sum()) * 4, np.uint8)
     control[np.arange(len(ranks)) + np.repeat(np.cumsum(4 * quads - counts) - (4 * quads - counts), counts)] = extra
-    control = control.reshape(-1, 4) @ np.array([1, 4, 16, 64], np.uint8)
-    data = ranks.view(np.uint8)[(np.arange(4, dtype=np.uint8) <= extra[:, None]).reshape(-1)]
+    control = control[::4] | control[1::4] << 2 | control[2::4] << 4 | control[3::4] << 6
+    data = ranks.view(np.uint8)[TAKEN[1:][extra].view(bool)]
     sizes = np.r_[0, np.cumsum(extra, dtype=np.int64) + np.arange(1, len(ranks) + 1)]
     data_ends, control_ends = sizes[np.r_[0, np.cumsum(counts)]].tolist(), np.r_[0, np.cumsum(quads)].tolist()
     control, data = control.tobytes(), data.tobytes()
@@ -52,9 +54,9 @@ def decode_ranks(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
     lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)
     place = np.arange(len(lengths)) - np.repeat(np.cumsum(slots) - slots, slots)
     lengths = lengths[place < np.repeat(counts, slots)]
-    octets = np.zeros((len(lengths), 4), np.uint8)
-    octets[np.arange(4) < lengths[:, None]] = np.frombuffer(data, np.uint8)
-    return octets.view("<u4")[:, 0]
+    octets = np.zeros(4 * len(lengths), np.uint8)
+    octets[TAKEN[lengths].view(bool)] = np.frombuffer(data, np.uint8)
+    return octets.view("<u4")
 
 
 # ---------------------------------------------------------------- ranks
@@ -66,11 +68,13 @@ def frequency_ranks(documents: DataFrame, ids: str = "ids") -> np.ndarray:
     entry of the tokenizer's vocabulary comes to the driver.
     """
     def count(batches):
+        total = np.zeros(0, np.int64)  # one number per entry of the vocabulary, sent once per task
         for batch in batches:
-            data = b"".join(filter(None, batch.column(0).to_pylist()))
-            n = np.bincount(np.frombuffer(data, "<u4"))
-            found = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n[found])], ["id", "n"])
+            n = np.bincount(np.frombuffer(b"".join(filter(None, batch.column(0).to_pylist())), "<u4"), minlength=len(total))
+            n[:len(total)] += total
+            total = n
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["id", "n"])
 
     counts = documents.select(ids).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     return counts.sort_values(["n", "id"], ascending=[False, True])["id"].to_numpy(np.uint32)

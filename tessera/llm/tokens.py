@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from tessera.llm.bpe import byte_letters
+
 #: A space between other white space: there it doesn't begin a piece of its own.
 _INSIDE_RUN = r"[\s\v\x{85}\pZ] [\s\v\x{85}\pZ]"
+#: Words of common letters or digits, perhaps with marks behind them, and single line breaks between: plain to split.
+_WORD = "(?:[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁҊ-ԧ]+|[0-9]+)[.,;:!?]*"
+_WORDS = re.compile(f"{_WORD}(?:\n{_WORD})*")
+_BEFORE_MARKS = re.compile("(?<![.,;:!?])(?=[.,;:!?])")
+#: What stands for the bytes beyond ASCII in vocabularies of this kind, where it isn't the Latin-1 character.
+_LETTERS = [(chr(b), letter) for b, letter in enumerate(byte_letters()) if b > 127 and ord(letter) != b]
+
+
+def _spelled(pieces: list[str]) -> str:
+    """Pieces of words with a space in front of each, in a byte-level vocabulary's letters; spaces stand where to split."""
+    text = " ".join(pieces)
+    if not text.isascii():
+        text = text.encode().decode("latin-1")
+        for byte, letter in _LETTERS:
+            text = text.replace(byte, letter)
+    return _BEFORE_MARKS.sub(" ", "\u0120" + text.replace(" ", " \u0120").replace("\n", " \u010a "))
 
 
 class TextEncoder:
@@ -24,33 +43,50 @@ class TextEncoder:
     """
 
     #: Pieces seen once stay for a while; those seen again stay for good, as long as there is room.
-    MAX_NEW, MAX_KNOWN = 100_000, 200_000
+    MAX_NEW, MAX_KNOWN = 200_000, 200_000
     SLICE = 500
 
     def __init__(self, tokenizer_file: str, plain_specials: bool = False):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; each thread would hold memory of its own
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = plain_specials
+        self.word_tokenizer = None
+        among_words = [t for t in self.tokenizer.get_added_tokens_decoder().values() if re.fullmatch(r"[\w\s.,;:!?]*", t.content)]
+        if (self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+                and not among_words):
+            # The same model for words that are split and spelled in its letters already: that takes half the time.
+            self.word_tokenizer = Tokenizer(self.tokenizer.model)
+            self.word_tokenizer.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)  # ids of tokens that begin with a space
         self.begins[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self.known: dict[str, bytes] = {}
         self.new: dict[str, bytes] = {}
 
-    def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode_each(self, texts: list[str], tokenizer=None) -> list[np.ndarray]:
+        tokenizer = tokenizer or self.tokenizer
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        """The ids of each piece with a space in front, many to a call of the tokenizer."""
+    def _encode_joined(self, pieces: list[str], join, tokenizer=None) -> dict[str, bytes]:
+        """The ids of pieces with a space in front, many to a text; without those whose ids can't be told apart."""
         found: dict[str, bytes] = {}
-        plain = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
-        parts = [plain[low:low + 256] for low in range(0, len(plain), 256)]
-        for part, ids in zip(parts, self._encode_each([" " + " ".join(part) for part in parts])):
+        parts = [pieces[low:low + 256] for low in range(0, len(pieces), 256)]
+        for part, ids in zip(parts, self._encode_each([join(part) for part in parts], tokenizer)):
             starts = np.flatnonzero(self.begins[ids])
             if len(starts) == len(part):
                 buffer, cuts = ids.tobytes(), (4 * starts).tolist() + [4 * len(ids)]
                 found.update(zip(part, [buffer[a:b] for a, b in zip(cuts, cuts[1:])]))
+        return found
+
+    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
+        """The ids of each piece with a space in front, many to a call of the tokenizer."""
+        found: dict[str, bytes] = {}
+        if self.word_tokenizer:
+            found = self._encode_joined(list(filter(_WORDS.fullmatch, pieces)), _spelled, self.word_tokenizer)
+            pieces = [p for p in pieces if p not in found]
+        plain = [p for p in pieces if p and not p[0].isspace() and not p[-1].isspace()]
+        found.update(self._encode_joined(plain, lambda part: " " + " ".join(part)))
         rest = [p for p in pieces if p not in found]
         found.update(zip(rest, [ids.tobytes() for ids in self._encode_each([" " + p for p in rest])]))
         return found

@@ -6,12 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm import id_coding, queries, token_files
 from tessera.llm.common import default_tokenizer
 from tessera.llm.files import shared_store
+from tessera.llm.tokens import TextEncoder
 from tessera.session import scratch_path
 
 
@@ -89,3 +91,26 @@ def test_odd_and_empty_tables(spark):
         assert token_files.count_tokens(token_files.list_flat_files(spark, flat), 5, width=4).where("closed").count() == (2 if back else 0)
     with pytest.raises(Exception, match="doesn't fit"):
         token_files.write_flat_files(docs, scratch_path(spark, "test-flat"), width=2)
+
+
+def test_plain_words_take_the_short_way_to_the_same_ids(monkeypatch):
+    """Pieces of words, marks and line breaks match the library without being split by it; others still go through it."""
+    rng = random.Random(6)
+    words = ["tree", "Ünder", "ñandú", "à", "Straße", "Ωμέγα", "лес", "2019", "İ", "x" * 400]
+    plain = ["\n".join(rng.choice(words) + rng.choice(["", ",", "...", "?!"]) for _ in range(rng.randint(1, 3))) for _ in range(600)]
+    odd = ["a1", "²", "don't", "it's,", "a\n\nb", "在", "e\N{COMBINING ACUTE ACCENT}", "a.b", "<|endoftext|>", "\N{MICRO SIGN}", "a\tb", "Ġ", "Ċ", "_"]
+    library, encoder = Tokenizer.from_file(default_tokenizer()), TextEncoder(default_tokenizer())
+    split_by_library = []
+    encode_each = encoder._encode_each
+
+    def watched(texts, tokenizer=None):
+        if tokenizer is None:
+            split_by_library.extend(texts)
+        return encode_each(texts, tokenizer)
+
+    monkeypatch.setattr(encoder, "_encode_each", watched)
+    for pieces in (plain, plain[:300] + odd * 3 + plain[300:]):
+        text = "start " + " ".join(pieces)
+        assert encoder.encode(pa.array([text]))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        if pieces is plain:
+            assert split_by_library == ["start"]
