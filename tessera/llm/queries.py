@@ -79,11 +79,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more each document resembles those labelled as good than all documents, per token."""
     docs = _long_rows(spark, tables_dir, "documents").select("doc_id", "text")
-    good = read_table(spark, tables_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("target"))
-    # Labels grow with the documents: the join is planned alike at every size, and never broadcasts them.
-    encoded = lm_score.encode(docs.join(good.hint("merge"), "doc_id", "left"), default_tokenizer())
-    scored = lm_score.score_by_halves(encoded, F.col("doc.target"), F.col("doc.doc_id"),
-                                      lm_score.vocabulary_size(default_tokenizer()))
+    good = read_table(spark, tables_dir, "labels").select(F.col("doc_id").alias("key"), (F.col("quality") == 1).alias("good"))
+    scored = lm_score.score_by_halves(
+        lm_score.encode(docs, default_tokenizer(), stored=False), F.col("good"), F.col("doc.doc_id"),
+        lm_score.vocabulary_size(default_tokenizer()), size=docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0, labels=good)
     return scored.select("doc_id", "score.n_tokens", F.col("score.difference").alias("score"))
 
 

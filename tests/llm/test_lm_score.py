@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.llm import lm_score, queries
 from tessera.llm.common import default_tokenizer
 from tessera.llm.tokens import TextEncoder
+from tessera.session import checkpoint_root
 
 SCHEMA = "doc_id int, text string, target boolean"
 
@@ -107,3 +109,26 @@ def test_empty_tables(spark, no_docs, size):
     counts = lm_score.count_trigrams(encoded, F.col("doc.leaks"))
     assert counts.count() == 0
     assert lm_score.score(encoded, counts, size).count() == 0
+
+
+def test_many_packs_score_like_one(spark, size, monkeypatch):
+    """Scores don't depend on how texts are packed; keys may repeat or be null."""
+    rng = random.Random(5)
+    rows = [(rng.choice([None, k, k // 2]), words(rng, rng.choice([0, 1, 40])), None) for k in range(300)]
+    docs = spark.createDataFrame(rows, SCHEMA).drop("target")
+    labels = spark.createDataFrame([(k, k % 3 == 0) for k in [*range(250), 7, 7]] + [(None, True)], "key long, good boolean")
+    found = []
+    for pack_bytes in (10 ** 9, 1000):
+        monkeypatch.setattr(lm_score, "PACK_BYTES", pack_bytes)
+        scored = lm_score.score_by_halves(lm_score.encode(docs, default_tokenizer()), F.col("good"), F.col("doc.doc_id"), size, labels=labels)
+        found.append(sorted((r["doc_id"] or -1, r["score"]["n_tokens"], round(r["score"]["difference"], 9)) for r in scored.collect()))
+    assert found[0] == found[1] and len(found[0]) == docs.join(labels, docs.doc_id == labels.key, "left").count()
+    assert len({difference for *_, difference in found[0]}) > 100
+
+
+def test_scoring_stores_no_tables(spark, tiny_dir):
+    """What the models need is shuffled, not written beside the documents as tables of n-grams."""
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("*.parquet"))
+    assert queries.language_model_scores(spark, tiny_dir).count() > 0
+    assert set(folder.rglob("*.parquet")) == before
